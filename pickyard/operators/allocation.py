@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickyard.functions import keys as K
-from pickyard.operators.groups import member_groups
+from pickyard.operators.groups import anchor_labels, key_nodes, with_group
 from pickyard.operators.matching import with_tier_keys
-from pickyard.session import shuffle_partitions
+from pickyard.session import ensure_checkpoint_dir, ship_library, shuffle_partitions
 
 PICK_SCHEMA_TIERED = ("order_item_id bigint, receive_item_id bigint, qty bigint, "
                       "tier int, line_pick int")
@@ -35,27 +35,38 @@ PICK_SCHEMA_SEQUENCE = ("order_item_id bigint, receive_item_id bigint, qty bigin
 LOT, LINE = 0, 1
 
 
-def _stream(lines: DataFrame, lots: DataFrame, groups: DataFrame, cols: list[str],
-            line_qty: str, lot_qty: str) -> DataFrame:
+def _stream(lines: DataFrame, lots: DataFrame, cols: list[str], line_qty: str,
+            lot_qty: str) -> DataFrame:
     """Lots and lines of every group in one stream, partitioned by group and
     sorted so that a group's lots precede its lines and lines run in id
-    order. Members without a group label (no keys) cannot match and are
-    left out."""
-    g_line = groups.filter(F.col("side") == "line").select(F.col("id").alias("order_item_id"), "grp")
-    g_lot = groups.filter(F.col("side") == "lot").select(F.col("id").alias("receive_item_id"), "grp")
-    line_rows = lines.join(g_line, "order_item_id").select(
+    order. ``lines`` and ``lots`` carry ``grp``; members that formed a group
+    of their own have no keys, cannot match and are left out."""
+    line_rows = lines.select(
         "grp", F.lit(LINE).alias("kind"), F.col("order_item_id").alias("id"),
         F.col(line_qty).cast("bigint").alias("qty"), *cols)
-    lot_rows = lots.join(g_lot, "receive_item_id").select(
+    lot_rows = lots.select(
         "grp", F.lit(LOT).alias("kind"), F.col("receive_item_id").alias("id"),
         F.col(lot_qty).cast("bigint").alias("qty"), *cols)
-    n = shuffle_partitions(lines.sparkSession)
+    spark = lines.sparkSession
+    ship_library(spark)
     return (line_rows.unionByName(lot_rows)
             .filter(~F.col("grp").startswith("m:"))
-            .repartition(n, "grp")
+            .repartition(shuffle_partitions(spark), "grp")
             .sortWithinPartitions("grp", "kind", "id"))
 
 
+def _grouped(lines_k: DataFrame, lots_k: DataFrame, line_cols: list[str], lot_cols: list[str]):
+    """Materialise the narrow keyed members once (a reliable checkpoint, so
+    later stages and retries read them instead of recomputing the current
+    lines), find the groups and attach the group label to each member."""
+    ensure_checkpoint_dir(lines_k.sparkSession)
+    ln = lines_k.select(*line_cols, "nodes", "anchor").checkpoint(eager=True)
+    lt = lots_k.select(*lot_cols, "nodes", "anchor").checkpoint(eager=True)
+    labels = anchor_labels(ln, lt)
+    return (with_group(ln, labels, "line", "order_item_id"),
+            with_group(lt, labels, "lot", "receive_item_id"))
+
+
 def _none(v):
     if v is None:
         return None
@@ -170,20 +181,20 @@ def tiered_kernel(batches):
 
 
 def allocate_tiered(lines: DataFrame, lots: DataFrame, remaining_col: str = "remaining_qty",
-                    open_col: str = "ordered_qty", groups: DataFrame | None = None) -> DataFrame:
+                    open_col: str = "ordered_qty") -> DataFrame:
     """Tiered allocation of ``lines`` (one row per line, open quantity in
     ``open_col``) against ``lots`` (stock in ``remaining_col``; at most zero
     means unusable). Returns one row per pick with its tier and 1-based
     position among the line's picks."""
-    lines_k = with_tier_keys(lines.filter(F.col(open_col) > 0))
-    lots_k = with_tier_keys(lots.filter(F.col(remaining_col) > 0))
-    if groups is None:
-        groups = member_groups(lines_k, lots_k)
     # The numeric key travels as text: it is only compared, and text keeps
     # all 18 digits through the Arrow hand-off.
-    lines_k = lines_k.withColumn("item_num", F.col("item_num").cast("string"))
-    lots_k = lots_k.withColumn("item_num", F.col("item_num").cast("string"))
-    stream = _stream(lines_k, lots_k, groups, TIER_COLS, open_col, remaining_col)
+    def keyed(df, qty_col):
+        return key_nodes(with_tier_keys(df.filter(F.col(qty_col) > 0))) \
+            .withColumn("item_num", F.col("item_num").cast("string"))
+    ln, lt = _grouped(keyed(lines, open_col), keyed(lots, remaining_col),
+                      ["order_item_id", open_col, *TIER_COLS],
+                      ["receive_item_id", remaining_col, *TIER_COLS])
+    stream = _stream(ln, lt, TIER_COLS, open_col, remaining_col)
     return stream.mapInPandas(tiered_kernel, PICK_SCHEMA_TIERED)
 
 
@@ -340,47 +351,43 @@ def _sequence_kernel(exact: bool):
     return kernel
 
 
+def _sequence_nodes(df: DataFrame, is_line: bool, exact: bool) -> DataFrame:
+    """Key nodes for the sequence matchers: the collation keys a member can
+    match on. Exact matching needs item and qualifier together, so its nodes
+    pair them (a blank item matches a blank item only under an equal
+    qualifier). The item-or-SKU matcher links items and SKUs; a blank lot
+    item is left out because a line only matches on its item when that item
+    is not blank."""
+    sep = F.lit("\u001f")
+    if exact:
+        arr = F.array(F.concat(F.lit("it:"), F.col("item_tk"), sep, F.col("qual_tk")),
+                      F.concat(F.lit("id:"), F.col("item_dk"), sep, F.col("qual_tk")))
+    else:
+        item_nodes = F.when(~F.col("item_blank"), F.array(
+            F.concat(F.lit("it:"), F.col("item_tk")), F.concat(F.lit("id:"), F.col("item_dk"))))
+        sku_node = F.array(F.concat(F.lit("sk:"), F.col("sku_tk")))
+        if is_line:
+            arr = F.when(F.col("item_blank"), sku_node).otherwise(item_nodes)
+        else:
+            arr = F.concat(F.coalesce(item_nodes, F.array().cast("array<string>")), sku_node)
+    return (df.withColumn("nodes", F.array_distinct(F.array_compact(arr)))
+              .withColumn("anchor", F.try_element_at(F.col("nodes"), F.lit(1))))
+
+
 def _allocate_sequence(lines: DataFrame, lots: DataFrame, exact: bool,
                        open_col: str, available_col: str) -> DataFrame:
+    cols = SEQ_COLS + ["item_blank"]
     lines_k = with_sequence_keys(lines.filter(F.col(open_col) > 0)) \
         .withColumn("received", F.lit(None).cast("bigint")).withColumn("shelf_a", F.lit(False))
     lots_k = with_sequence_keys(lots.filter(F.col(available_col) > 0)) \
         .withColumn("received", F.col("received_qty").cast("bigint")) \
         .withColumn("shelf_a", shelf_a())
-    groups = _sequence_groups(lines_k, lots_k, exact)
-    stream = _stream(lines_k, lots_k, groups, SEQ_COLS + ["item_blank"], open_col, available_col)
+    ln, lt = _grouped(_sequence_nodes(lines_k, True, exact), _sequence_nodes(lots_k, False, exact),
+                      ["order_item_id", open_col, *cols], ["receive_item_id", available_col, *cols])
+    stream = _stream(ln, lt, cols, open_col, available_col)
     return stream.mapInPandas(_sequence_kernel(exact), PICK_SCHEMA_SEQUENCE)
 
 
-def _sequence_groups(lines_k: DataFrame, lots_k: DataFrame, exact: bool) -> DataFrame:
-    """Groups for the sequence matchers: members linked by the collation keys
-    they can match on (item text, item digits, SKU text)."""
-    from pickyard.operators.groups import connected_components
-
-    def nodes(df, side, id_col, is_line):
-        item_nodes = [F.concat(F.lit("it:"), F.col("item_tk")),
-                      F.concat(F.lit("id:"), F.col("item_dk"))]
-        if exact:
-            arr = F.array(*item_nodes)
-        elif is_line:
-            arr = F.when(F.col("item_blank"), F.array(F.concat(F.lit("sk:"), F.col("sku_tk")))) \
-                .otherwise(F.array(*item_nodes))
-        else:
-            arr = F.array(*item_nodes, F.concat(F.lit("sk:"), F.col("sku_tk")))
-        return df.select(F.lit(side).alias("side"), F.col(id_col).alias("id"),
-                         F.array_distinct(F.array_compact(arr)).alias("nodes"))
-    members = (nodes(lines_k, "line", "order_item_id", True)
-               .unionByName(nodes(lots_k, "lot", "receive_item_id", False))
-               .withColumn("anchor", F.element_at("nodes", 1)))
-    edges = (members.filter(F.col("anchor").isNotNull())
-                    .select(F.col("anchor").alias("src"), F.explode("nodes").alias("dst")).distinct())
-    labels = connected_components(edges)
-    joined = members.join(labels.withColumnRenamed("node", "anchor"), "anchor", "left")
-    grp = F.coalesce(F.col("label"), F.concat(F.lit("m:"), F.col("side"), F.lit(":"),
-                                              F.col("id").cast("string")))
-    return joined.select("side", "id", grp.alias("grp"))
-
-
 def allocate_by_sequence(lines: DataFrame, lots: DataFrame, open_col: str = "ordered_qty",
                          available_col: str = "available_qty") -> DataFrame:
     """Eight-step pallet preference over item-or-SKU candidates; a lot serves

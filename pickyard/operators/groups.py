@@ -30,14 +30,17 @@ def key_nodes(df: DataFrame) -> DataFrame:
         F.concat(F.lit("t:"), F.col("item_k")),
         F.concat(F.lit("n:"), F.col("item_num").cast("string"))))
     return df.withColumn("nodes", F.array_distinct(nodes)) \
-             .withColumn("anchor", F.element_at(F.col("nodes"), 1))
+             .withColumn("anchor", F.try_element_at(F.col("nodes"), F.lit(1)))
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label every node of an undirected edge list ``(src, dst)`` with the
-    smallest node of its component. Min-label propagation plus pointer
-    jumping; each round is checkpointed to the shared checkpoint folder so
-    the lineage stays short and a lost executor recomputes one round only."""
+    smallest node of its component.
+
+    Min-label propagation plus pointer jumping. Each round's labels are
+    checkpointed to the shared checkpoint folder, so the lineage stays one
+    round long and a lost executor costs at most one round; the change flag
+    is computed in the same pass and counted from the checkpoint."""
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     und = (edges.select("src", "dst")
@@ -45,44 +48,63 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
                 .filter(F.col("src").isNotNull() & F.col("dst").isNotNull())
                 .distinct()).checkpoint(eager=True)
     labels = (und.groupBy(F.col("src").alias("node"))
-                 .agg(F.least(F.min("dst"), F.first("src")).alias("label"))).checkpoint(eager=True)
+                 .agg(F.least(F.min("dst"), F.min("src")).alias("label"))).checkpoint(eager=True)
     for _ in range(max_rounds):
-        # Each node takes the smallest label among its neighbours.
+        # Each node takes the smallest label among its neighbours ...
         hop = (und.join(labels.withColumnRenamed("node", "dst"), "dst")
                   .groupBy(F.col("src").alias("node")).agg(F.min("label").alias("nbr")))
-        step = (labels.join(hop, "node", "left")
-                      .select("node", F.least("label", F.coalesce("nbr", "label")).alias("label")))
-        # Pointer jumping: follow the label's own label.
+        step = (labels.withColumnRenamed("label", "old").join(hop, "node", "left")
+                      .select("node", "old",
+                              F.least("old", F.coalesce("nbr", "old")).alias("label")))
+        # ... then follows that label's own label (pointer jumping).
         jump = step.select(F.col("node").alias("label"), F.col("label").alias("label2"))
         nxt = (step.join(jump, "label", "left")
-                   .select("node", F.least("label", F.coalesce("label2", "label")).alias("label"))
+                   .select("node", F.least("label", F.coalesce("label2", "label")).alias("label"),
+                           "old")
+                   .withColumn("changed", F.col("label") != F.col("old"))
                ).checkpoint(eager=True)
-        changed = (nxt.join(labels.withColumnRenamed("label", "old"), "node")
-                      .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = nxt
-        if changed == 0:
+        labels = nxt.select("node", "label")
+        if nxt.filter("changed").limit(1).count() == 0:
             break
     return labels
 
 
+def member_nodes(lines: DataFrame, lots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lines and lots with their tier keys plus ``nodes`` and ``anchor``."""
+    return key_nodes(with_tier_keys(lines)), key_nodes(with_tier_keys(lots))
+
+
+def anchor_labels(*members: DataFrame) -> DataFrame:
+    """Component label of every anchor key: ``(anchor, grp)``. Edges come
+    from the distinct key tuples of the members, so the graph has one edge
+    per distinct key pair however many rows share it."""
+    tuples = None
+    for m in members:
+        part = m.filter(F.col("anchor").isNotNull()).select("anchor", "nodes")
+        tuples = part if tuples is None else tuples.unionByName(part)
+    tuples = tuples.distinct()
+    edges = tuples.select(F.col("anchor").alias("src"),
+                          F.explode("nodes").alias("dst")).distinct()
+    labels = connected_components(edges)
+    return labels.select(F.col("node").alias("anchor"), F.col("label").alias("grp"))
+
+
+def with_group(members: DataFrame, labels: DataFrame, side: str, id_col: str) -> DataFrame:
+    """Attach ``grp``; a member without keys forms its own group."""
+    grp = F.coalesce(F.col("grp"), F.concat(F.lit(f"m:{side}:"), F.col(id_col).cast("string")))
+    return members.join(labels, "anchor", "left").withColumn("grp", grp)
+
+
 def member_groups(lines: DataFrame, lots: DataFrame) -> DataFrame:
     """Group label of every member: ``side`` ('line' or 'lot'), ``id`` and
-    ``grp``. Members without keys form their own group."""
-    members = (with_tier_keys(lines).select(F.lit("line").alias("side"),
-                                            F.col("order_item_id").alias("id"),
-                                            "sku_k", "item_k", "item_num")
-               .unionByName(with_tier_keys(lots).select(F.lit("lot").alias("side"),
-                                                        F.col("receive_item_id").alias("id"),
-                                                        "sku_k", "item_k", "item_num")))
-    members = key_nodes(members)
-    edges = (members.filter(F.col("anchor").isNotNull())
-                    .select(F.col("anchor").alias("src"), F.explode("nodes").alias("dst"))
-                    .distinct())
-    labels = connected_components(edges)
-    with_label = members.join(labels.withColumnRenamed("node", "anchor"), "anchor", "left")
-    grp = F.coalesce(F.col("label"), F.concat(F.lit("m:"), F.col("side"), F.lit(":"),
-                                              F.col("id").cast("string")))
-    return with_label.select("side", "id", grp.alias("grp"))
+    ``grp``."""
+    ln, lt = member_nodes(lines, lots)
+    labels = anchor_labels(ln, lt)
+    return (with_group(ln, labels, "line", "order_item_id")
+            .select(F.lit("line").alias("side"), F.col("order_item_id").alias("id"), "grp")
+            .unionByName(with_group(lt, labels, "lot", "receive_item_id")
+                         .select(F.lit("lot").alias("side"), F.col("receive_item_id").alias("id"),
+                                 "grp")))
 
 
 def competition_groups(lines: DataFrame, lots: DataFrame) -> DataFrame:

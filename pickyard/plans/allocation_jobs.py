@@ -295,3 +295,150 @@ def fill_rate_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(F.col("got") >= F.col("ordered_qty"), 1)).alias("filled_lines"),
         F.sum("ordered_qty").alias("ordered"), F.sum("got").alias("allocated"),
         (F.sum("got") / F.sum("ordered_qty")).alias("unit_fill"))
+
+
+# -- reference SQL for the candidate reports ----------------------------------
+
+_TIER_KEYS_CTE = """
+cur AS (
+  SELECT * FROM order_lines
+  QUALIFY row_number() OVER (PARTITION BY order_item_id ORDER BY updated_at DESC) = 1
+),
+sugg AS (SELECT receive_item_id, CAST(sum(qty) AS BIGINT) AS s FROM suggestions GROUP BY 1),
+lot_rem AS (
+  SELECT l.*, l.available_qty - coalesce(s.s, 0) AS remaining_qty
+  FROM inventory_lots l LEFT JOIN sugg s USING (receive_item_id)
+),
+alloc AS (SELECT order_item_id, CAST(sum(qty) AS BIGINT) AS q FROM suggestions GROUP BY 1),
+lk AS (
+  SELECT c.order_item_id, c.ordered_qty, c.ordered_qty - coalesce(a.q, 0) AS line_remaining,
+         nullif(upper(trim(sku, ' ')), '') AS sku_k, nullif(upper(trim(item_id, ' ')), '') AS item_k,
+         CASE WHEN regexp_full_match(upper(trim(item_id, ' ')), '[0-9]{1,18}')
+              THEN CAST(upper(trim(item_id, ' ')) AS BIGINT) END AS item_num,
+         nullif(upper(trim(qualifier, ' ')), '') AS qual_n
+  FROM cur c LEFT JOIN alloc a USING (order_item_id)
+),
+mk AS (
+  SELECT receive_item_id, remaining_qty,
+         nullif(upper(trim(sku, ' ')), '') AS sku_k, nullif(upper(trim(item_id, ' ')), '') AS item_k,
+         CASE WHEN regexp_full_match(upper(trim(item_id, ' ')), '[0-9]{1,18}')
+              THEN CAST(upper(trim(item_id, ' ')) AS BIGINT) END AS item_num,
+         nullif(upper(trim(qualifier, ' ')), '') AS qual_n
+  FROM lot_rem WHERE remaining_qty > 0
+),
+p AS (
+  SELECT l.order_item_id, m.receive_item_id, m.remaining_qty,
+         coalesce(l.item_num = m.item_num AND l.qual_n IS NOT DISTINCT FROM m.qual_n, false) AS t1a,
+         coalesce(l.item_k = m.item_k AND l.qual_n IS NOT DISTINCT FROM m.qual_n, false) AS t1b,
+         coalesce(l.sku_k = m.sku_k AND l.qual_n IS NOT DISTINCT FROM m.qual_n, false) AS t2,
+         coalesce((l.sku_k = m.item_k OR l.item_k = m.sku_k)
+                  AND l.qual_n IS NOT DISTINCT FROM m.qual_n, false) AS t2b,
+         coalesce(l.sku_k = m.sku_k, false) AS t3,
+         coalesce(l.item_k = m.item_k OR l.sku_k = m.item_k OR l.item_k = m.sku_k, false) AS t4
+  FROM lk l JOIN mk m
+    ON l.item_num = m.item_num OR l.item_k = m.item_k OR l.sku_k = m.sku_k
+       OR l.sku_k = m.item_k OR l.item_k = m.sku_k
+),
+pt AS (
+  SELECT *, CASE WHEN t1a OR t1b THEN 1 WHEN t2 OR t2b THEN 2 WHEN t3 THEN 3 WHEN t4 THEN 4 END AS tier
+  FROM p
+)"""
+
+MATCH_DIAGNOSTICS_SQL = f"""
+WITH {_TIER_KEYS_CTE}
+SELECT l.order_item_id,
+       count(*) FILTER (WHERE t1a) AS t1a, count(*) FILTER (WHERE t1b) AS t1b,
+       count(*) FILTER (WHERE t2) AS t2, count(*) FILTER (WHERE t2b) AS t2b,
+       count(*) FILTER (WHERE t3) AS t3, count(*) FILTER (WHERE t4) AS t4
+FROM lk l LEFT JOIN p USING (order_item_id) GROUP BY l.order_item_id
+"""
+
+TIERED_CANDIDATES_SQL = f"""
+WITH {_TIER_KEYS_CTE},
+b AS (SELECT order_item_id, min(tier) AS best_tier FROM pt WHERE tier IS NOT NULL GROUP BY 1),
+n AS (SELECT b.order_item_id, b.best_tier, count(*) AS n_best
+      FROM b JOIN pt ON pt.order_item_id = b.order_item_id AND pt.tier = b.best_tier GROUP BY 1, 2)
+SELECT l.order_item_id, CAST(n.best_tier AS INTEGER) AS best_tier, coalesce(n.n_best, 0) AS n_best
+FROM lk l LEFT JOIN n USING (order_item_id) WHERE l.ordered_qty > 0
+"""
+
+CANDIDATES_BY_RULE_SQL = f"""
+WITH {_TIER_KEYS_CTE},
+c AS (
+  SELECT l.order_item_id,
+         count(*) FILTER (WHERE t1a) AS t1a, count(*) FILTER (WHERE t1b) AS t1b,
+         count(*) FILTER (WHERE t2) AS t2, count(*) FILTER (WHERE t2b) AS t2b,
+         count(*) FILTER (WHERE t3) AS t3, count(*) FILTER (WHERE t4) AS t4
+  FROM lk l JOIN p USING (order_item_id) WHERE l.ordered_qty > 0 GROUP BY 1
+),
+g AS (
+  SELECT order_item_id, t1a, t1b, t2, t2b,
+         CASE WHEN t1a + t1b + t2 + t2b = 0 THEN t3 ELSE 0 END AS t3,
+         CASE WHEN t1a + t1b + t2 + t2b + t3 = 0 THEN t4 ELSE 0 END AS t4
+  FROM c
+)
+SELECT order_item_id, rule, n_lots FROM (
+  SELECT order_item_id, 't1a' AS rule, t1a AS n_lots FROM g UNION ALL
+  SELECT order_item_id, 't1b', t1b FROM g UNION ALL
+  SELECT order_item_id, 't2', t2 FROM g UNION ALL
+  SELECT order_item_id, 't2b', t2b FROM g UNION ALL
+  SELECT order_item_id, 't3', t3 FROM g UNION ALL
+  SELECT order_item_id, 't4', t4 FROM g
+) WHERE n_lots > 0
+"""
+
+BEST_CANDIDATE_PER_LINE_SQL = f"""
+WITH {_TIER_KEYS_CTE}
+SELECT pt.order_item_id, pt.receive_item_id, CAST(pt.tier AS INTEGER) AS tier,
+       least(l.line_remaining, pt.remaining_qty) AS qty
+FROM pt JOIN lk l USING (order_item_id)
+WHERE l.line_remaining > 0 AND pt.tier IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY pt.order_item_id
+                           ORDER BY pt.tier, pt.remaining_qty DESC, pt.receive_item_id) = 1
+"""
+
+_SEQ_KEYS_CTE = """
+cur AS (
+  SELECT * FROM order_lines
+  QUALIFY row_number() OVER (PARTITION BY order_item_id ORDER BY updated_at DESC) = 1
+),
+lk AS (
+  SELECT order_item_id, upper(rtrim(item_id, ' ')) AS item_tk,
+         CASE WHEN regexp_full_match(item_id, '[0-9]+')
+              THEN CASE WHEN ltrim(item_id, '0') = '' THEN '0' ELSE ltrim(item_id, '0') END END AS item_dk,
+         upper(rtrim(sku, ' ')) AS sku_tk, upper(rtrim(qualifier, ' ')) AS qual_tk,
+         (qualifier IS NULL OR trim(qualifier, ' ') = '') AS qual_any,
+         (item_id IS NULL OR trim(item_id, ' ') = '') AS item_blank
+  FROM cur
+)"""
+
+_SEQ_LOTS = """
+  SELECT receive_item_id, available_qty, upper(rtrim(item_id, ' ')) AS item_tk,
+         CASE WHEN regexp_full_match(item_id, '[0-9]+')
+              THEN CASE WHEN ltrim(item_id, '0') = '' THEN '0' ELSE ltrim(item_id, '0') END END AS item_dk,
+         upper(rtrim(sku, ' ')) AS sku_tk, upper(rtrim(qualifier, ' ')) AS qual_tk
+  FROM inventory_lots WHERE available_qty > 0"""
+
+EXACT_MATCH_CANDIDATES_SQL = f"""
+WITH {_SEQ_KEYS_CTE},
+mk AS ({_SEQ_LOTS}),
+p AS (SELECT l.order_item_id, m.receive_item_id, m.available_qty FROM lk l JOIN mk m
+      ON l.qual_tk = m.qual_tk AND (l.item_tk = m.item_tk OR l.item_dk = m.item_dk))
+SELECT l.order_item_id, count(p.receive_item_id) AS n_lots,
+       CAST(coalesce(sum(p.available_qty), 0) AS BIGINT) AS lots_qty
+FROM lk l LEFT JOIN p USING (order_item_id) GROUP BY 1
+"""
+
+ITEM_OR_SKU_CANDIDATES_SQL = f"""
+WITH {_SEQ_KEYS_CTE},
+mk AS ({_SEQ_LOTS}
+      AND receive_item_id NOT IN (SELECT receive_item_id FROM suggestions
+                                  WHERE receive_item_id IS NOT NULL)),
+p AS (SELECT l.order_item_id, m.receive_item_id, m.available_qty FROM lk l JOIN mk m
+      ON (l.qual_any OR l.qual_tk = m.qual_tk)
+     AND ((NOT l.item_blank AND (l.item_tk = m.item_tk OR l.item_dk = m.item_dk))
+          OR (l.item_blank AND l.sku_tk = m.sku_tk)))
+SELECT l.order_item_id, count(p.receive_item_id) AS n_lots,
+       CAST(coalesce(sum(p.available_qty), 0) AS BIGINT) AS lots_qty
+FROM lk l LEFT JOIN p USING (order_item_id) GROUP BY 1
+"""

@@ -58,10 +58,41 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="pickyard-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on every executor.
+
+    Jobs that run Python kernels (``mapInPandas``) call this before they
+    build their plan. An installed package needs nothing; otherwise the
+    package folder is zipped once per application and added with
+    ``addPyFile``, which Spark distributes to the executors.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import os
+    import zipfile
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    if "site-packages" not in package_dir:
+        folder = tempfile.mkdtemp(prefix="pickyard-ship-")
+        path = os.path.join(folder, "pickyard.zip")
+        with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
+            for root, _, files in os.walk(package_dir):
+                for name in files:
+                    if name.endswith(".py") or name.endswith(".sql"):
+                        full = os.path.join(root, name)
+                        zf.write(full, os.path.relpath(full, parent))
+        sc.addPyFile(path)
+    _SHIPPED.add(app)

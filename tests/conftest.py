@@ -17,10 +17,9 @@ def data_root() -> str:
 def spark():
     session = build_session(
         master="local[4]", app_name="pickyard-tests", shuffle_partitions=8,
-        extra={"spark.driver.memory": "4g"})
+        extra={"spark.driver.memory": "4g",
+               "spark.checkpoint.dir": tempfile.mkdtemp(prefix="pickyard-test-ckpt-")})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="pickyard-test-ckpt-"))
     yield session
     session.stop()
 
