@@ -42,7 +42,7 @@ def is_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
-def _first_array_key(entries_v: Column) -> Column:
+def first_array_key(entries_v: Column) -> Column:
     """Key of the first array-valued entry of a ``map<string,variant>``."""
     hits = F.filter(F.map_entries(entries_v), lambda e: is_array(e["value"]))
     return F.try_element_at(hits, F.lit(1))["key"]
@@ -80,8 +80,8 @@ def _list_text(top_v: Column, top_s: Column, body: Column) -> Column:
     """Raw JSON text of the order list of a list page."""
     emb_s = F.from_json(top_s["_embedded"], "map<string,string>")
     emb_v = F.from_json(top_s["_embedded"], "map<string,variant>")
-    first_top = _first_array_key(top_v)
-    first_emb = _first_array_key(emb_v)
+    first_top = first_array_key(top_v)
+    first_emb = first_array_key(emb_v)
     return (F.when(F.ltrim(body).startswith("["), body)
              .when(is_array(top_v["ResourceList"]), top_s["ResourceList"])
              .when(first_emb.isNotNull(), emb_s[first_emb])
@@ -123,7 +123,7 @@ def items_variant(order_text: Column, o: Column) -> Column:
     """The order's item list: the first array inside its ``_embedded`` (in
     document order), else ``OrderItems``, else ``Items``, else empty."""
     emb_v = F.from_json(F.get_json_object(order_text, "$._embedded"), "map<string,variant>")
-    first = _first_array_key(emb_v)
+    first = first_array_key(emb_v)
     from_emb = F.when(first.isNotNull(), vget(emb_v[first], "$", "array<variant>"))
     return F.coalesce(from_emb, vget(o, "$.OrderItems", "array<variant>"),
                       vget(o, "$.Items", "array<variant>"),
