@@ -161,3 +161,30 @@ def location_map_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     names = lots.select("location_name").filter(F.col("location_name").isNotNull()).distinct()
     return names.select("location_name", map_cell("location_name", 1).alias("cell"),
                         map_cell("location_name", 2).alias("cell_alt"))
+
+
+def slot_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ABC class and row-column slot of every SKU from how many current
+    lines pick it."""
+    from pickyard.operators.slotting import assign_slots
+    cur = L.current_lines(read_table(spark, data_dir, "order_lines"))
+    items = (cur.select(K.sku_n("sku").alias("sku_n")).filter(F.col("sku_n") != "")
+                .groupBy("sku_n").agg(F.count("*").alias("pick_frequency")))
+    return assign_slots(items).select("sku_n", "pick_frequency", "rank", "abc_class", "slot")
+
+
+SLOT_ASSIGNMENT_SQL = """
+WITH cur AS (
+  SELECT * FROM order_lines
+  QUALIFY row_number() OVER (PARTITION BY order_item_id ORDER BY updated_at DESC) = 1
+),
+i AS (SELECT upper(trim(sku, ' ')) AS sku_n, count(*) AS pick_frequency FROM cur
+      WHERE upper(trim(sku, ' ')) <> '' GROUP BY 1),
+r AS (SELECT *, row_number() OVER (ORDER BY pick_frequency DESC, sku_n) - 1 AS rank FROM i)
+SELECT sku_n, pick_frequency, rank,
+       CASE WHEN pick_frequency > 80 THEN 'A' WHEN pick_frequency > 50 THEN 'B' ELSE 'C' END
+         AS abc_class,
+       'Row' || CASE WHEN pick_frequency > 80 THEN 1 WHEN pick_frequency > 50 THEN 2 ELSE 3 END
+         || '-Column' || CAST(rank % 5 + 1 AS VARCHAR) AS slot
+FROM r
+"""

@@ -105,3 +105,19 @@ def test_pallet_jobs_match_model(spark, root, folder):
     assert rows(J.pallet_allocation(spark, data_dir)) == sorted(picks, key=repr)
     assert rows(J.pallet_shortfall(spark, data_dir)) == sorted(shorts, key=repr)
     assert rows(J.pallet_stock_after(spark, data_dir)) == sorted(after, key=repr)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_slot_assignment_matches_sql(spark, root, folder):
+    data_dir = os.path.join(root, folder)
+    assert_same(J.slot_assignment(spark, data_dir), J.SLOT_ASSIGNMENT_SQL, data_dir)
+
+
+def test_slots_of_the_sketch_example(spark):
+    from pickyard.operators.slotting import assign_slots
+    items = spark.createDataFrame([("w", 90, 1), ("x", 80, 2), ("y", 51, 2), ("z", 50, 3)],
+                                  "sku_n string, pick_frequency bigint, destination_id bigint")
+    zones = spark.createDataFrame([(1, "North")], "destination_id bigint, preferred_zone string")
+    got = {r.sku_n: r.slot for r in assign_slots(items, zones).collect()}
+    assert got == {"w": "North-Row1-Column1", "x": "Row2-Column2", "y": "Row2-Column3",
+                   "z": "Row3-Column4"}
