@@ -38,3 +38,85 @@ def assign_slots(items: DataFrame, zones: DataFrame | None = None) -> DataFrame:
                                              F.concat_ws("-", "preferred_zone", "slot"))
                               .otherwise(F.col("slot"))))
     return out
+
+
+TOP_UP_SCHEMA = ("incoming_id bigint, item string, quantity bigint, pallet_no bigint, "
+                 "location string, space_left bigint")
+
+
+def _top_up_kernel(batches):
+    """Per item: pallets first (in pallet order), then incoming quantities in
+    order; each takes the first pallet with strictly more room than it
+    needs, and that pallet's room shrinks."""
+    import pandas as pd
+    item = None
+    pallets: list[list] = []
+    for pdf in batches:
+        out = {"incoming_id": [], "item": [], "quantity": [], "pallet_no": [], "location": [],
+               "space_left": []}
+        cols = [pdf[c].tolist() for c in ["item", "kind", "ord", "qty", "location"]]
+        for it, kind, ordv, qty, loc in zip(*cols):
+            if it != item:
+                item, pallets = it, []
+            if kind == 0:
+                pallets.append([int(ordv), int(qty), loc])
+                continue
+            chosen = None
+            for p in pallets:
+                if p[1] > qty:
+                    p[1] -= qty
+                    chosen = p
+                    break
+            out["incoming_id"].append(int(ordv))
+            out["item"].append(it)
+            out["quantity"].append(int(qty))
+            out["pallet_no"].append(chosen[0] if chosen else None)
+            out["location"].append(chosen[2] if chosen else None)
+            out["space_left"].append(chosen[1] if chosen else None)
+        yield pd.DataFrame({
+            "incoming_id": pd.array(out["incoming_id"], dtype="Int64"),
+            "item": pd.array(out["item"], dtype="string"),
+            "quantity": pd.array(out["quantity"], dtype="Int64"),
+            "pallet_no": pd.array(out["pallet_no"], dtype="Int64"),
+            "location": pd.array(out["location"], dtype="string"),
+            "space_left": pd.array(out["space_left"], dtype="Int64")})
+
+
+def top_up_pallets(incoming: DataFrame, pallets: DataFrame) -> DataFrame:
+    """Put-away onto partial pallets. ``incoming`` has ``incoming_id``,
+    ``item``, ``quantity`` (served in id order within an item); ``pallets``
+    has ``pallet_no``, ``item``, ``remaining_space``, ``location``. Each
+    incoming quantity goes to the first pallet of its item whose remaining
+    space is strictly larger, overriding the slot plan; ``pallet_no`` is
+    NULL when none fits. The stream is partitioned by item, so one item's
+    pallets are held in memory and its incoming rows stream through."""
+    from pickyard.session import ship_library, shuffle_partitions
+    spark = incoming.sparkSession
+    ship_library(spark)
+    p = pallets.select("item", F.lit(0).alias("kind"), F.col("pallet_no").alias("ord"),
+                       F.col("remaining_space").cast("bigint").alias("qty"), "location")
+    i = incoming.select("item", F.lit(1).alias("kind"), F.col("incoming_id").alias("ord"),
+                        F.col("quantity").cast("bigint").alias("qty"),
+                        F.lit(None).cast("string").alias("location"))
+    stream = (p.unionByName(i).repartition(shuffle_partitions(spark), "item")
+              .sortWithinPartitions("item", "kind", "ord"))
+    return stream.mapInPandas(_top_up_kernel, TOP_UP_SCHEMA)
+
+
+def cluster_slots(items: DataFrame, batch_col: str = "batch_id") -> DataFrame:
+    """Within each batch sorted by destination (then item), an item takes the
+    next item's slot when the two share category or destination. Each item
+    looks only at its successor's original slot. The successor is found by
+    one global sort and an equi-join on position + 1, so a batch holding a
+    large share of all items is still spread over many tasks."""
+    ranked = global_rank(items, [F.asc(batch_col), F.asc("destination_id"), F.asc("item")], "_pos")
+    nxt = ranked.select((F.col("_pos") - 1).alias("_pos"), F.col(batch_col).alias("_n_batch"),
+                        F.col("slot").alias("_n_slot"), F.col("category").alias("_n_cat"),
+                        F.col("destination_id").alias("_n_dest"))
+    j = ranked.join(nxt, "_pos", "left")
+    same = (F.col("_n_batch") == F.col(batch_col)) & (
+        (F.col("_n_cat") == F.col("category")) | (F.col("_n_dest") == F.col("destination_id")))
+    return (j.withColumn("clustered_slot",
+                         F.when(F.coalesce(same, F.lit(False)), F.col("_n_slot"))
+                          .otherwise(F.col("slot")))
+             .drop("_pos", "_n_batch", "_n_slot", "_n_cat", "_n_dest"))

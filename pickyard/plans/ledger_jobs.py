@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pickyard.functions import keys as K
 from pickyard.operators import ledger, lines as L
+from pickyard.operators.slotting import global_rank
 from pickyard.sources.tables import read_table
 
 CURRENT_LINES_CTE = """
@@ -295,18 +296,22 @@ WHERE s.suggested_qty > coalesce(l.available_qty, 0)
 
 def inventory_by_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lots of the three most demanded SKUs, ranked by stock left."""
-    from pyspark.sql import Window
     cur = L.current_lines(_lines(spark, data_dir))
     top = (cur.select(K.sku_n("sku").alias("sku_n")).filter(F.col("sku_n") != "")
               .groupBy("sku_n").count()
               .orderBy(F.desc("count"), F.asc("sku_n")).limit(3).select("sku_n"))
     rem = ledger.lot_remaining(_lots(spark, data_dir), _sugg(spark, data_dir)) \
         .withColumn("sku_n", K.sku_n("sku"))
-    picked = rem.join(F.broadcast(top), "sku_n", "left_semi")
-    w = Window.partitionBy("sku_n").orderBy(F.col("remaining_qty").desc_nulls_last(),
-                                            F.col("receive_item_id"))
-    return picked.select("sku_n", "receive_item_id", "location_name", "remaining_qty",
-                         F.row_number().over(w).alias("rank_in_sku"))
+    picked = rem.join(top, "sku_n", "left_semi").select(
+        "sku_n", "receive_item_id", "location_name", "remaining_qty")
+    # Rank by one global sort (range partitions split a hot SKU) and the
+    # SKU's first position, rather than a window holding a whole SKU.
+    ranked = global_rank(picked, [F.asc("sku_n"), F.col("remaining_qty").desc_nulls_last(),
+                                  F.asc("receive_item_id")], "pos")
+    first = ranked.groupBy("sku_n").agg(F.min("pos").alias("first"))
+    return ranked.join(first, "sku_n").select(
+        "sku_n", "receive_item_id", "location_name", "remaining_qty",
+        (F.col("pos") - F.col("first") + 1).cast("int").alias("rank_in_sku"))
 
 
 INVENTORY_BY_SKUS_SQL = f"""

@@ -133,8 +133,10 @@ def dimension_upsert(spark: SparkSession, data_dir: str, target: str | None = No
             "fetched_at", "page_id", "order_pos")
     seen = dim("customer", "customerIdentifier", "CustomerIdentifier").unionByName(
         dim("facility", "facilityIdentifier", "FacilityIdentifier")).filter(F.col("id").isNotNull())
-    w = Window.partitionBy("kind", "id").orderBy(*_fetch_order())
-    out = seen.withColumn("_r", F.row_number().over(w)).filter("_r = 1").select("kind", "id", "name")
+    # An aggregate, not a window: one customer may carry a large share of all
+    # orders, and max_by combines partially before the shuffle.
+    out = (seen.groupBy("kind", "id")
+               .agg(F.max_by("name", F.struct("fetched_at", "page_id", "order_pos")).alias("name")))
     if target:
         write_snapshot(out, target)
     return out
