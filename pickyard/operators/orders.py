@@ -78,14 +78,15 @@ def importable(orders: DataFrame) -> DataFrame:
 
 def _open_flag() -> Column:
     ro = F.col("ro")
-    is_open = vget(ro, "$.isOpen", "variant")
-    is_bool = F.coalesce(F.schema_of_variant(is_open) == "BOOLEAN", F.lit(False))
+    # Type tests on small scalars through their JSON text: true/false is a
+    # boolean, a bare number starts with a digit or a minus sign.
+    is_open = F.to_json(vget(ro, "$.isOpen", "variant"))
+    is_bool = F.coalesce(is_open.isin("true", "false"), F.lit(False))
     status_name = F.coalesce(F.nullif(vget(ro, "$.statusName"), F.lit("")),
                              F.nullif(vget(ro, "$.StatusName"), F.lit("")))
     status = vget(ro, "$.status", "variant")
     status_id = F.coalesce(vget(ro, "$.statusId", "variant"), vget(ro, "$.StatusId", "variant"))
-    id_is_num = F.coalesce(F.schema_of_variant(status_id).rlike("^(BIGINT|INT|DECIMAL|DOUBLE|FLOAT)"),
-                           F.lit(False))
+    id_is_num = F.coalesce(F.to_json(status_id).rlike("^-?[0-9]"), F.lit(False))
     return (F.when(is_bool, vget(ro, "$.isOpen", "boolean"))
              .when(status_name.isNotNull(), F.lower(status_name) == "open")
              .when(status.isNotNull(), F.coalesce(vget(ro, "$.status", "double") == 0, F.lit(False)))

@@ -35,11 +35,11 @@ def first_of(v: Column, paths: list[str], typ: str = "string") -> Column:
 
 
 def is_array(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v).startswith("ARRAY"), F.lit(False))
+    return vget(v, "$", "array<variant>").isNotNull()
 
 
 def is_object(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    return vget(v, "$", "map<string,variant>").isNotNull()
 
 
 def first_array_key(entries_v: Column) -> Column:
@@ -89,21 +89,35 @@ def _list_text(top_v: Column, top_s: Column, body: Column) -> Column:
              .when(first_top.isNotNull(), top_s[first_top]))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrived in fewer partitions than the cluster has
+    task slots (one small file is one partition), so per-document parsing
+    runs in parallel. Inputs that already have enough partitions are left
+    as they are."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def unwrap_orders(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per order document: ``page_id``, ``order_pos`` (0-based),
     ``order_text`` (raw JSON), ``o`` (its Variant) and ``ro`` (its read-only
     block: ``readOnly``, else ``ReadOnly``). Pages that are not JSON give
-    no rows; a detail page is one order."""
+    no rows; a detail page is one order. The Variant and the read-only block
+    are built inside the generator, so each is parsed once per order."""
     keep = keep or ["page_id", "endpoint", "fetched_at"]
-    parsed = parse_pages(pages).filter(F.col("valid"))
+    parsed = parse_pages(spread(pages)).filter(F.col("valid"))
     body = F.col("body")
     texts = F.when(F.col("endpoint") == DETAIL, F.array(body)).otherwise(
         F.from_json(_list_text(F.col("top_v"), F.col("top_s"), body), "array<string>"))
-    exploded = parsed.select(*keep, F.posexplode(texts).alias("order_pos", "order_text"))
-    o = F.parse_json(F.col("order_text"))
-    return (exploded.withColumn("order_pos", F.col("order_pos").cast("int"))
-                    .withColumn("o", o)
-                    .withColumn("ro", read_only(F.col("o"))))
+    docs = F.transform(texts, lambda t: F.struct(t.alias("order_text"),
+                                                 F.parse_json(t).alias("o")))
+    docs = F.transform(docs, lambda d: F.struct(d["order_text"].alias("order_text"),
+                                                d["o"].alias("o"), read_only(d["o"]).alias("ro")))
+    exploded = parsed.select(*keep, F.posexplode(docs).alias("order_pos", "d"))
+    return exploded.select(*keep, F.col("order_pos").cast("int").alias("order_pos"),
+                           "d.order_text", "d.o", "d.ro")
 
 
 def read_only(v: Column) -> Column:
@@ -139,11 +153,11 @@ def order_page_unwrap(pages: DataFrame) -> DataFrame:
 
 def explode_items(orders: DataFrame, keep: list[str]) -> DataFrame:
     """One row per item: ``item_pos`` (0-based), ``it`` (Variant) and ``iro``
-    (its read-only block)."""
-    items = items_variant(F.col("order_text"), F.col("o"))
-    out = orders.select(*keep, F.posexplode(items).alias("item_pos", "it"))
-    return (out.withColumn("item_pos", F.col("item_pos").cast("int"))
-               .withColumn("iro", read_only(F.col("it"))))
+    (its read-only block), both built inside the generator."""
+    items = F.transform(items_variant(F.col("order_text"), F.col("o")),
+                        lambda x: F.struct(x.alias("it"), read_only(x).alias("iro")))
+    out = orders.select(*keep, F.posexplode(items).alias("item_pos", "x"))
+    return out.select(*keep, F.col("item_pos").cast("int").alias("item_pos"), "x.it", "x.iro")
 
 
 # Field lengths of the order-line table.
