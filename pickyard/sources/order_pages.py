@@ -94,6 +94,8 @@ def spread(df: DataFrame) -> DataFrame:
     task slots (one small file is one partition), so per-document parsing
     runs in parallel. Inputs that already have enough partitions are left
     as they are."""
+    if df.isStreaming:
+        return df
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
