@@ -57,7 +57,7 @@ def assert_same(spark_df, sql: str, data_dir: str):
     con = duck(data_dir)
     ref = con.execute(sql).fetchdf()
     missing = [c for c in columns if c not in ref.columns]
-    assert not missing, f"reference lacks columns {missing}"
+    assert not missing, f"SQL result lacks columns {missing}"
     want = rows_of(ref.to_dict("records"), columns)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):

@@ -46,7 +46,7 @@ def test_map_cells_match_model(spark, root, folder):
 
 
 def test_pallet_picker_on_the_demo_stock(spark):
-    # The stock and the three lines of one SKU used in the original demo.
+    # One SKU spread over shelves C, D, E, A and A1, and three competing lines.
     stock = spark.createDataFrame([
         ("S", 0, 1, "53-D-45", 8), ("S", 1, 2, "53-D-44", 8), ("S", 2, 3, "53-C-44", 7),
         ("S", 3, 4, "53-D-40", 8), ("S", 4, 5, "53-E-30", 8), ("S", 5, 6, "52-A-03", 7),
