@@ -16,6 +16,7 @@ third of all lines needs memory for its lots only.
 from __future__ import annotations
 
 import heapq
+from bisect import bisect_left, bisect_right
 
 import numpy as np
 import pandas as pd
@@ -218,17 +219,126 @@ def shelf_a(location_col: str = "location_name"):
     return F.coalesce(F.upper(F.substring(F.col(location_col), 4, 1)) == "A", F.lit(False))
 
 
-def pick_sequence(received, available, is_a, r):
-    """Preference class 1-8 of a lot for an open quantity ``r``; 9 stands for
-    no class (received below available and r above it). Works on numpy
-    arrays."""
-    full = received == available
-    opened = received > available
-    eq, lt = available == r, available < r
-    le, ge = available <= r, available >= r
-    conds = [full & is_a & eq, full & ~is_a & eq, full & ~is_a & lt, full & is_a & lt,
-             opened & is_a & le, opened & ~is_a & le, is_a & ge, ~is_a & ge]
-    return np.select(conds, [1, 2, 3, 4, 5, 6, 7, 8], default=9)
+def pick_sequence(received: int, available: int, shelf_a: bool, r: int) -> int | None:
+    """Preference class 1-8 of a lot for an open quantity ``r``, or None
+    when received is below available and ``r`` above it."""
+    full, opened = received == available, received > available
+    for seq, hit in enumerate((full and shelf_a and r == available,
+                               full and not shelf_a and r == available,
+                               full and not shelf_a and r > available,
+                               full and shelf_a and r > available,
+                               opened and shelf_a and r >= available,
+                               opened and not shelf_a and r >= available,
+                               shelf_a and r <= available,
+                               not shelf_a and r <= available), start=1):
+        if hit:
+            return seq
+    return None
+
+
+# Lot classes: (full, opened, other) x (shelf A, elsewhere).
+FULL_A, FULL_X, OPEN_A, OPEN_X, OTHER_A, OTHER_X = range(6)
+
+
+def _lot_class(received: int, available: int, shelf_a: bool) -> int:
+    cat = 0 if received == available else (1 if received > available else 2)
+    return cat * 2 + (0 if shelf_a else 1)
+
+
+class _SortedLots:
+    """Lots of one class under one lookup key, sorted by (available, id),
+    with removal by a shared ``alive`` list. Dead entries are skipped and
+    the lists are compacted once they are mostly dead."""
+
+    __slots__ = ("a", "ids", "idx", "dead")
+
+    def __init__(self, entries):
+        entries.sort()
+        self.a = [e[0] for e in entries]
+        self.ids = [e[1] for e in entries]
+        self.idx = [e[2] for e in entries]
+        self.dead = 0
+
+    def _compact(self, alive):
+        keep = [i for i, x in enumerate(self.idx) if alive[x]]
+        self.a = [self.a[i] for i in keep]
+        self.ids = [self.ids[i] for i in keep]
+        self.idx = [self.idx[i] for i in keep]
+        self.dead = 0
+
+    def note_removed(self, alive):
+        self.dead += 1
+        if self.dead > 32 and self.dead * 2 > len(self.a):
+            self._compact(alive)
+
+    def equal(self, r, alive):
+        """Alive lot with available == r and the smallest id."""
+        i = bisect_left(self.a, r)
+        while i < len(self.a) and self.a[i] == r:
+            if alive[self.idx[i]]:
+                return (self.a[i], self.ids[i], self.idx[i])
+            i += 1
+        return None
+
+    def largest_below(self, r, strict, alive):
+        """Alive lot with the largest available below r (or at most r), then
+        the smallest id."""
+        i = (bisect_left(self.a, r) if strict else bisect_right(self.a, r)) - 1
+        while i >= 0 and not alive[self.idx[i]]:
+            i -= 1
+        if i < 0:
+            return None
+        top = self.a[i]
+        j = bisect_left(self.a, top)
+        while not alive[self.idx[j]]:
+            j += 1
+        return (self.a[j], self.ids[j], self.idx[j])
+
+    def smallest_from(self, r, alive):
+        """Alive lot with the smallest available of at least r, then the
+        smallest id."""
+        i = bisect_left(self.a, r)
+        while i < len(self.a) and not alive[self.idx[i]]:
+            i += 1
+        return (self.a[i], self.ids[i], self.idx[i]) if i < len(self.a) else None
+
+    def smallest(self, alive):
+        return self.smallest_from(-(1 << 62), alive)
+
+
+def _best_by(cands, key):
+    cands = [c for c in cands if c is not None]
+    return min(cands, key=key) if cands else None
+
+
+def _choose(classes: list[dict], r: int, alive) -> tuple[int, tuple] | None:
+    """The lot the eight-step preference takes for open quantity ``r`` from
+    the union of the given buckets (each a class -> _SortedLots dict)."""
+    def each(cls, fn):
+        return [fn(b[cls]) for b in classes if cls in b]
+    smallest_id = lambda c: (c[1],)
+    largest = lambda c: (-c[0], c[1])
+    smallest = lambda c: (c[0], c[1])
+    steps = [
+        (1, lambda: _best_by(each(FULL_A, lambda s: s.equal(r, alive)), smallest_id)),
+        (2, lambda: _best_by(each(FULL_X, lambda s: s.equal(r, alive)), smallest_id)),
+        (3, lambda: _best_by(each(FULL_X, lambda s: s.largest_below(r, True, alive)), largest)),
+        (4, lambda: _best_by(each(FULL_A, lambda s: s.largest_below(r, True, alive)), largest)),
+        (5, lambda: _best_by(each(OPEN_A, lambda s: s.largest_below(r, False, alive)), largest)),
+        (6, lambda: _best_by(each(OPEN_X, lambda s: s.largest_below(r, False, alive)), largest)),
+        (7, lambda: _best_by([x for c in (FULL_A, OPEN_A, OTHER_A)
+                              for x in each(c, lambda s: s.smallest_from(r, alive))], smallest)),
+        (8, lambda: _best_by([x for c in (FULL_X, OPEN_X, OTHER_X)
+                              for x in each(c, lambda s: s.smallest_from(r, alive))], smallest)),
+    ]
+    for seq, find in steps:
+        got = find()
+        if got is not None:
+            return seq, got
+    # No class: received below available and r above it; smallest first.
+    rest = [x for c in (OTHER_A, OTHER_X) for x in each(c, lambda s: s.smallest(alive))]
+    got = _best_by([x for x in rest if x is not None and x[0] < r], smallest)
+    return (None, got) if got is not None else None
 
 
 def _seq_lot_buckets(item_tk, item_dk, sku_tk, qual_tk, exact):
@@ -273,75 +383,66 @@ def _seq_line_lookups(item_tk, item_dk, sku_tk, qual_tk, qual_any, item_blank, e
 def _sequence_kernel(exact: bool):
     def kernel(batches):
         group = None
-        lots_id, lots_a, lots_recv, lots_shelf = [], [], [], []
-        bucket_lists: dict = {}
+        pending: dict = {}
+        lots: list = []
         buckets: dict | None = None
-        alive = None
-        arr = None
+        alive: list = []
+        homes: list = []
         for pdf in batches:
             out = {"order_item_id": [], "receive_item_id": [], "qty": [], "seq": [], "line_pick": []}
             cols = [pdf[c].tolist() for c in ["grp", "kind", "id", "qty", *SEQ_COLS, "item_blank"]]
             for (grp, kind, ident, qty, item_tk, item_dk, sku_tk, qual_tk, qual_any,
                  received, is_a, item_blank) in zip(*cols):
                 if grp != group:
-                    group = grp
-                    lots_id, lots_a, lots_recv, lots_shelf = [], [], [], []
-                    bucket_lists, buckets, alive, arr = {}, None, None, None
+                    group, pending, lots, buckets, alive, homes = grp, {}, [], None, [], []
                 item_tk, item_dk, sku_tk, qual_tk = (_none(item_tk), _none(item_dk),
                                                      _none(sku_tk), _none(qual_tk))
                 if kind == LOT:
                     if qty is None or qty <= 0:
                         continue
-                    idx = len(lots_id)
-                    lots_id.append(ident)
-                    lots_a.append(qty)
                     recv = _none(received)
-                    lots_recv.append(int(recv) if recv is not None else -1)
-                    lots_shelf.append(bool(is_a))
+                    recv = int(recv) if recv is not None else -1
+                    idx = len(lots)
+                    cls = _lot_class(recv, int(qty), bool(is_a))
+                    lots.append(int(ident))
+                    alive.append(True)
                     for k in _seq_lot_buckets(item_tk, item_dk, sku_tk, qual_tk, exact):
-                        bucket_lists.setdefault(k, []).append(idx)
+                        pending.setdefault(k, {}).setdefault(cls, []).append(
+                            (int(qty), int(ident), idx))
                     continue
                 if buckets is None:
-                    buckets = {k: np.array(v, dtype=np.int64) for k, v in bucket_lists.items()}
-                    arr = (np.array(lots_id, dtype=np.int64), np.array(lots_a, dtype=np.int64),
-                           np.array(lots_recv, dtype=np.int64), np.array(lots_shelf, dtype=bool))
-                    alive = np.ones(len(lots_id), dtype=bool)
-                open_qty = qty or 0
+                    buckets, homes = {}, [[] for _ in lots]
+                    for k, by_cls in pending.items():
+                        buckets[k] = {}
+                        for c, entries in by_cls.items():
+                            sl = _SortedLots(entries)
+                            buckets[k][c] = sl
+                            for x in sl.idx:
+                                homes[x].append(sl)
+                    pending = {}
+                open_qty = int(qty or 0)
                 if open_qty <= 0:
                     continue
                 lookups = _seq_line_lookups(item_tk, item_dk, sku_tk, qual_tk, bool(qual_any),
                                             bool(item_blank), exact)
-                parts = [buckets[k] for k in lookups if k in buckets]
-                if not parts:
-                    continue
-                cand = parts[0] if len(parts) == 1 else np.unique(np.concatenate(parts))
-                cand = cand[alive[cand]]
-                # Drop dead entries from the buckets once in a while.
-                for k in lookups:
-                    b = buckets.get(k)
-                    if b is not None and len(b) > 64:
-                        live = b[alive[b]]
-                        if len(live) * 2 < len(b):
-                            buckets[k] = live
-                ids, avail, recv, shelf = (arr[0][cand], arr[1][cand], arr[2][cand], arr[3][cand])
+                classes = [buckets[k] for k in lookups if k in buckets]
                 pick_no = 0
-                while open_qty > 0 and len(cand):
-                    seq = pick_sequence(recv, avail, shelf, open_qty)
-                    size_key = np.where(seq <= 6, -avail, avail)
-                    best = np.lexsort((ids, size_key, seq))[0]
-                    take = int(min(open_qty, avail[best]))
+                while open_qty > 0 and classes:
+                    chosen = _choose(classes, open_qty, alive)
+                    if chosen is None:
+                        break
+                    seq, (avail, lot_id, idx) = chosen
+                    take = min(open_qty, avail)
                     open_qty -= take
                     pick_no += 1
+                    alive[idx] = False
+                    for sl in homes[idx]:
+                        sl.note_removed(alive)
                     out["order_item_id"].append(ident)
-                    out["receive_item_id"].append(int(ids[best]))
+                    out["receive_item_id"].append(lot_id)
                     out["qty"].append(take)
-                    out["seq"].append(int(seq[best]) if seq[best] < 9 else None)
+                    out["seq"].append(seq)
                     out["line_pick"].append(pick_no)
-                    alive[cand[best]] = False
-                    keep = np.ones(len(cand), dtype=bool)
-                    keep[best] = False
-                    cand, ids, avail, recv, shelf = (cand[keep], ids[keep], avail[keep],
-                                                     recv[keep], shelf[keep])
             yield pd.DataFrame({
                 "order_item_id": pd.array(out["order_item_id"], dtype="int64"),
                 "receive_item_id": pd.array(out["receive_item_id"], dtype="int64"),
