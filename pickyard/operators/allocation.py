@@ -120,24 +120,27 @@ def tiered_kernel(batches):
     remaining: dict = {}
     lot_keys: dict = {}
     heaps: dict = {}
+    stocked = 0
     for pdf in batches:
         out_line, out_lot, out_qty, out_tier, out_pick = [], [], [], [], []
         cols = [pdf[c].tolist() for c in ["grp", "kind", "id", "qty", *TIER_COLS]]
         for grp, kind, ident, qty, sku, item, num, qual in zip(*cols):
             if grp != group:
-                group, remaining, lot_keys, heaps = grp, {}, {}, {}
+                group, remaining, lot_keys, heaps, stocked = grp, {}, {}, {}, 0
             sku, item, num, qual = _none(sku), _none(item), _none(num), _none(qual)
             if kind == LOT:
                 if qty is None or qty <= 0:
                     continue
                 remaining[ident] = qty
+                stocked += 1
                 keys = _tier_lot_buckets(sku, item, num, qual)
                 lot_keys[ident] = keys
                 for k in keys:
                     heapq.heappush(heaps.setdefault(k, []), (-qty, ident))
                 continue
             open_qty = qty or 0
-            if open_qty <= 0 or not remaining:
+            # Once the group's stock is gone, every later line gets nothing.
+            if open_qty <= 0 or stocked == 0:
                 continue
             lookups = _tier_line_lookups(sku, item, num, qual)
             pick_no = 0
@@ -163,6 +166,8 @@ def tiered_kernel(batches):
                 take = min(open_qty, -neg)
                 left = -neg - take
                 remaining[lot] = left
+                if left == 0:
+                    stocked -= 1
                 open_qty -= take
                 pick_no += 1
                 out_line.append(ident)

@@ -35,6 +35,8 @@ def pallet_kernel(batches):
     """Walk each SKU: locations first (by position), then lines by id."""
     sku = None
     locs: list[dict] = []
+    live: list[dict] | None = None
+    removed = [0]
     out: dict[str, list] = {}
 
     def emit(**row):
@@ -56,14 +58,16 @@ def pallet_kernel(batches):
             if s != sku:
                 if sku is not None:
                     finish()
-                sku, locs = s, []
+                sku, locs, live, removed = s, [], None, [0]
             if kind == 0:
                 locs.append(dict(pos=int(ordv), id=_loc_id(loc_id), name=name, on_hand=int(qty),
                                  shelf=shelf, bin=int(b), a=shelf in A_FAMILY, removed=False,
                                  stranded=0))
                 continue
             line_id, left = int(ordv), int(qty)
-            alive = [x for x in locs if not x["removed"]]
+            if live is None or len(live) != len(locs) - removed[0]:
+                live = [x for x in locs if not x["removed"]]
+            alive = live
             reason = None
             full = max((x["on_hand"] for x in alive), default=None)
             while left > 0:
@@ -84,6 +88,7 @@ def pallet_kernel(batches):
                         reason = NO_FULL_PALLET
                         break
                     chosen["removed"] = True
+                    removed[0] += 1
                     left -= full
                     emit(kind="pick", order_item_id=line_id, sku=sku, pos=chosen["pos"],
                          location_name=chosen["name"], qty=full, full_pallet=True)
@@ -103,6 +108,7 @@ def pallet_kernel(batches):
                 f = min(fulls, key=lambda x: x["id"])
                 f["stranded"] = f["on_hand"] - left
                 f["removed"] = True
+                removed[0] += 1
                 emit(kind="pick", order_item_id=line_id, sku=sku, pos=f["pos"],
                      location_name=f["name"], qty=left, full_pallet=False)
                 left = 0
