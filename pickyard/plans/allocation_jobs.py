@@ -442,3 +442,19 @@ SELECT l.order_item_id, count(p.receive_item_id) AS n_lots,
        CAST(coalesce(sum(p.available_qty), 0) AS BIGINT) AS lots_qty
 FROM lk l LEFT JOIN p USING (order_item_id) GROUP BY 1
 """
+
+
+def order_ship_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per order, whether a full tiered allocation lets it ship complete:
+    line count, filled lines, ordered and allocated units, and
+    ``ship_complete`` when every line with a positive quantity is filled."""
+    order_lines, _, _ = _tables(spark, data_dir)
+    demand = L.open_demand_lines(order_lines)
+    got = tiered_picks(spark, data_dir).groupBy("order_item_id").agg(F.sum("qty").alias("got"))
+    per_line = demand.join(got, "order_item_id", "left").withColumn(
+        "got", F.coalesce("got", F.lit(0)))
+    return per_line.groupBy("order_id").agg(
+        F.count("*").alias("lines"),
+        F.count(F.when(F.col("got") >= F.col("ordered_qty"), 1)).alias("filled_lines"),
+        F.sum("ordered_qty").alias("ordered"), F.sum("got").alias("allocated"),
+        F.bool_and(F.col("got") >= F.col("ordered_qty")).alias("ship_complete"))

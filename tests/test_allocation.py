@@ -68,3 +68,20 @@ def test_exact_allocation_matches_sequential_model(spark, root, folder):
          for r in lots.itertuples()], exact=True)
     got = _rows(J.exact_allocation(spark, data_dir))
     assert got == sorted(want)
+
+
+def test_ship_readiness_agrees_with_the_picks(spark, root):
+    data_dir = os.path.join(root, "sf0.001")
+    picks = J.tiered_allocation(spark, data_dir).toPandas()
+    cur = models.current_lines(_pd(data_dir, "order_lines"))
+    cur = cur[cur.ordered_qty > 0]
+    got_qty = picks.groupby("order_item_id").qty.sum()
+    cur = cur.assign(got=cur.order_item_id.map(got_qty).fillna(0).astype(int))
+    want = {}
+    for oid, g in cur.groupby("order_id"):
+        filled = int((g.got >= g.ordered_qty).sum())
+        want[int(oid)] = (len(g), filled, int(g.ordered_qty.sum()), int(g.got.sum()),
+                          filled == len(g))
+    got = {r.order_id: (r.lines, r.filled_lines, r.ordered, r.allocated, r.ship_complete)
+           for r in J.order_ship_readiness(spark, data_dir).collect()}
+    assert got == want
