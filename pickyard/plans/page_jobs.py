@@ -161,29 +161,34 @@ def order_header_sync(spark: SparkSession, data_dir: str, target: str | None = N
 
 def attachment_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attachment documents listed in each order's link dictionary: links
-    whose key or href mentions attachments or documents. Id, name and type
-    come from the link's fields, else from its href; a link without an id
-    is dropped."""
+    whose key or href mentions attachments or documents (any case). The id
+    is the link's id, attachmentId or AttachmentId, else the text after the
+    last '/' of its href; a link without one is dropped. The name falls back
+    to fileName, filename, then 'Attachment <id>'; the type to contentType,
+    then ''."""
     orders = P.unwrap_orders(_pages(spark, data_dir))
     links = F.from_json(F.get_json_object("order_text", "$._links"), "map<string,variant>")
     ex = orders.select("page_id", "order_pos", P.order_id_of().alias("order_id"),
                        F.explode(F.map_entries(links)).alias("e"))
-    rel = F.col("e.key")
     v = F.col("e.value")
     link_objs = F.when(P.is_array(v), P.vget(v, "$", "array<variant>")).otherwise(F.array(v))
-    ex = ex.select("page_id", "order_pos", "order_id", rel.alias("rel"),
+    ex = ex.select("page_id", "order_pos", "order_id", F.col("e.key").alias("rel"),
                    F.posexplode(link_objs).alias("link_pos", "link"))
-    href = P.vget(F.col("link"), "$.href")
-    hit = F.lower(F.col("rel")).rlike("attach|docu") | F.lower(F.coalesce(href, F.lit(""))).rlike(
-        "attach|docu")
-    tail = F.regexp_extract(F.coalesce(href, F.lit("")), r"/([^/?#]+)/?(?:[?#].*)?$", 1)
-    att_id = F.coalesce(P.first_of(F.col("link"), ["$.id", "$.attachmentId", "$.Id"]),
-                        F.nullif(tail, F.lit("")))
+    link = F.col("link")
+
+    def first_text(paths):
+        return F.coalesce(*[F.nullif(P.vget(link, p), F.lit("")) for p in paths])
+    href = P.vget(link, "$.href")
+    hit = (F.col("rel").rlike("(?i)attach|docu")
+           | F.coalesce(href, F.lit("")).rlike("(?i)attach|docu"))
+    tail = F.nullif(F.substring_index(F.coalesce(href, F.lit("")), "/", -1), F.lit(""))
+    att_id = F.coalesce(first_text(["$.id", "$.attachmentId", "$.AttachmentId"]), tail)
+    name = F.coalesce(first_text(["$.name", "$.fileName", "$.filename"]),
+                      F.concat(F.lit("Attachment "), att_id))
+    kind = F.coalesce(first_text(["$.mimeType", "$.contentType"]), F.lit(""))
     return (ex.filter(hit)
               .select("page_id", "order_pos", "order_id", "rel", "link_pos", href.alias("href"),
-                      att_id.alias("attachment_id"),
-                      P.first_of(F.col("link"), ["$.name", "$.title", "$.fileName"]).alias("name"),
-                      P.first_of(F.col("link"), ["$.type", "$.contentType"]).alias("type"))
+                      att_id.alias("attachment_id"), name.alias("name"), kind.alias("type"))
               .filter(F.col("attachment_id").isNotNull()))
 
 
