@@ -84,3 +84,24 @@ def write_outbox(payloads: DataFrame, path: str) -> str:
     """One JSON message per row of ``payloads`` (an order id and its body)."""
     payloads.write.mode("errorifexists").json(path)
     return path
+
+
+def conform_table(df: DataFrame | None, schema, spark: SparkSession | None = None) -> DataFrame:
+    """``df`` shaped to ``schema`` (a StructType or DDL string): declared
+    columns in declared order and type, missing ones as NULL, extra ones
+    dropped. A missing table (None) becomes an empty one."""
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import StructType
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    if df is None:
+        if spark is None:
+            raise ValueError("a session is needed to build an empty table")
+        return spark.createDataFrame([], schema)
+    have = {c.lower(): c for c in df.columns}
+    cols = []
+    for field in schema.fields:
+        src = have.get(field.name.lower())
+        value = F.col(f"`{src}`") if src is not None else F.lit(None)
+        cols.append(value.cast(field.dataType).alias(field.name))
+    return df.select(*cols)
