@@ -458,3 +458,33 @@ def order_ship_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.when(F.col("got") >= F.col("ordered_qty"), 1)).alias("filled_lines"),
         F.sum("ordered_qty").alias("ordered"), F.sum("got").alias("allocated"),
         F.bool_and(F.col("got") >= F.col("ordered_qty")).alias("ship_complete"))
+
+
+def allocation_group_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per competition group of a full tiered allocation: its smallest line
+    and lot ids, line and lot counts, units demanded and in stock, and units
+    picked. The largest groups bound the run time of every allocation (each
+    group is one sequential pass) and usually carry the shortfall."""
+    order_lines, lots, _ = _tables(spark, data_dir)
+    demand = L.open_demand_lines(order_lines)
+    stocked = _fresh_lots(lots).filter(F.col("remaining_qty") > 0)
+    members = G.member_groups(demand, stocked)
+    picked = tiered_picks(spark, data_dir).groupBy("order_item_id").agg(F.sum("qty").alias("picked"))
+    line_side = (members.filter(F.col("side") == "line")
+                 .join(demand.select(F.col("order_item_id").alias("id"), "ordered_qty"), "id")
+                 .join(picked.withColumnRenamed("order_item_id", "id"), "id", "left")
+                 .groupBy("grp").agg(F.count("*").alias("lines"), F.min("id").alias("min_line"),
+                                     F.sum("ordered_qty").alias("demand"),
+                                     F.coalesce(F.sum("picked"), F.lit(0)).alias("picked")))
+    lot_side = (members.filter(F.col("side") == "lot")
+                .join(stocked.select(F.col("receive_item_id").alias("id"), "remaining_qty"), "id")
+                .groupBy("grp").agg(F.count("*").alias("lots"), F.min("id").alias("min_lot"),
+                                    F.sum("remaining_qty").alias("supply")))
+    both = line_side.join(lot_side, "grp", "full_outer")
+    return both.select(
+        "min_line", "min_lot",
+        F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
+        F.coalesce("lots", F.lit(0)).cast("bigint").alias("lots"),
+        F.coalesce("demand", F.lit(0)).cast("bigint").alias("demand"),
+        F.coalesce("supply", F.lit(0)).cast("bigint").alias("supply"),
+        F.coalesce("picked", F.lit(0)).cast("bigint").alias("picked"))

@@ -85,3 +85,17 @@ def test_ship_readiness_agrees_with_the_picks(spark, root):
     got = {r.order_id: (r.lines, r.filled_lines, r.ordered, r.allocated, r.ship_complete)
            for r in J.order_ship_readiness(spark, data_dir).collect()}
     assert got == want
+
+
+def test_group_report_adds_up(spark, root):
+    data_dir = os.path.join(root, "sf0.001")
+    rep = J.allocation_group_report(spark, data_dir).toPandas()
+    picks = J.tiered_allocation(spark, data_dir).toPandas()
+    cur = models.current_lines(_pd(data_dir, "order_lines"))
+    cur = cur[cur.ordered_qty > 0]
+    lots = _pd(data_dir, "inventory_lots")
+    assert rep.picked.sum() == picks.qty.sum()
+    assert rep.lines.sum() == len(cur) and rep.demand.sum() == cur.ordered_qty.sum()
+    stocked = lots[lots.available_qty.fillna(0) > 0]
+    assert rep.lots.sum() == len(stocked) and rep.supply.sum() == stocked.available_qty.sum()
+    assert (rep.picked <= rep.supply).all() and (rep.picked <= rep.demand).all()
