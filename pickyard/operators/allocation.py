@@ -186,12 +186,11 @@ def tiered_kernel(batches):
             "line_pick": pd.array(out_pick, dtype="int32")})
 
 
-def allocate_tiered(lines: DataFrame, lots: DataFrame, remaining_col: str = "remaining_qty",
-                    open_col: str = "ordered_qty") -> DataFrame:
-    """Tiered allocation of ``lines`` (one row per line, open quantity in
-    ``open_col``) against ``lots`` (stock in ``remaining_col``; at most zero
-    means unusable). Returns one row per pick with its tier and 1-based
-    position among the line's picks."""
+def tiered_with_groups(lines: DataFrame, lots: DataFrame, remaining_col: str = "remaining_qty",
+                       open_col: str = "ordered_qty"):
+    """Tiered allocation returning ``(picks, lines, lots)``, where the lines
+    and lots carry their competition group ``grp``, for callers that report
+    per group without searching the groups again."""
     # The numeric key travels as text: it is only compared, and text keeps
     # all 18 digits through the Arrow hand-off.
     def keyed(df, qty_col):
@@ -201,7 +200,16 @@ def allocate_tiered(lines: DataFrame, lots: DataFrame, remaining_col: str = "rem
                       ["order_item_id", open_col, *TIER_COLS],
                       ["receive_item_id", remaining_col, *TIER_COLS])
     stream = _stream(ln, lt, TIER_COLS, open_col, remaining_col)
-    return stream.mapInPandas(tiered_kernel, PICK_SCHEMA_TIERED)
+    return stream.mapInPandas(tiered_kernel, PICK_SCHEMA_TIERED), ln, lt
+
+
+def allocate_tiered(lines: DataFrame, lots: DataFrame, remaining_col: str = "remaining_qty",
+                    open_col: str = "ordered_qty") -> DataFrame:
+    """Tiered allocation of ``lines`` (one row per line, open quantity in
+    ``open_col``) against ``lots`` (stock in ``remaining_col``; at most zero
+    means unusable). Returns one row per pick with its tier and 1-based
+    position among the line's picks."""
+    return tiered_with_groups(lines, lots, remaining_col, open_col)[0]
 
 
 # -- sequence and exact policies -------------------------------------------

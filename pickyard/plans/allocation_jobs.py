@@ -467,19 +467,16 @@ def allocation_group_report(spark: SparkSession, data_dir: str) -> DataFrame:
     group is one sequential pass) and usually carry the shortfall."""
     order_lines, lots, _ = _tables(spark, data_dir)
     demand = L.open_demand_lines(order_lines)
-    stocked = _fresh_lots(lots).filter(F.col("remaining_qty") > 0)
-    members = G.member_groups(demand, stocked)
-    picked = tiered_picks(spark, data_dir).groupBy("order_item_id").agg(F.sum("qty").alias("picked"))
-    line_side = (members.filter(F.col("side") == "line")
-                 .join(demand.select(F.col("order_item_id").alias("id"), "ordered_qty"), "id")
-                 .join(picked.withColumnRenamed("order_item_id", "id"), "id", "left")
-                 .groupBy("grp").agg(F.count("*").alias("lines"), F.min("id").alias("min_line"),
+    picks, ln, lt = A.tiered_with_groups(demand, _fresh_lots(lots))
+    picked = picks.groupBy("order_item_id").agg(F.sum("qty").alias("picked"))
+    line_side = (ln.join(picked, "order_item_id", "left")
+                 .groupBy("grp").agg(F.count("*").alias("lines"),
+                                     F.min("order_item_id").alias("min_line"),
                                      F.sum("ordered_qty").alias("demand"),
                                      F.coalesce(F.sum("picked"), F.lit(0)).alias("picked")))
-    lot_side = (members.filter(F.col("side") == "lot")
-                .join(stocked.select(F.col("receive_item_id").alias("id"), "remaining_qty"), "id")
-                .groupBy("grp").agg(F.count("*").alias("lots"), F.min("id").alias("min_lot"),
-                                    F.sum("remaining_qty").alias("supply")))
+    lot_side = (lt.groupBy("grp").agg(F.count("*").alias("lots"),
+                                      F.min("receive_item_id").alias("min_lot"),
+                                      F.sum("remaining_qty").alias("supply")))
     both = line_side.join(lot_side, "grp", "full_outer")
     return both.select(
         "min_line", "min_lot",
