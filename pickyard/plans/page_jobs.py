@@ -73,12 +73,15 @@ def batch_order_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders of one pick batch found through the first of twelve batch-id
     paths that matches anything. The batch is the value, at the first path
     any order has, carried by the most distinct orders (ties to the smaller
-    value). The path and the batch are scalar parameters resolved by two
-    small aggregations before the filter runs."""
+    value). The path and the batch are scalar parameters resolved by small
+    aggregations before the filter runs; the narrow per-order table they
+    read is checkpointed once, so the page bodies are parsed once."""
+    from pickyard.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(spark)
     orders = P.unwrap_orders(_pages(spark, data_dir))
     vals = [P.whole_or_null(P.vget(F.col("o"), f"$.{p}")) for p in BATCH_PATHS]
     o = orders.select("page_id", "order_pos", P.order_id_of().alias("order_id"),
-                      F.array(*vals).alias("vals"))
+                      F.array(*vals).alias("vals")).checkpoint(eager=True)
     first_idx = F.array_position(F.transform("vals", lambda v: v.isNotNull()), True)
     path = o.agg(F.min(F.when(first_idx > 0, first_idx)).alias("p")).first()["p"]
     empty = o.limit(0).select("page_id", "order_pos", "order_id",
