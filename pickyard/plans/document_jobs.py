@@ -213,13 +213,11 @@ def import_workbook_folder(spark: SparkSession, drop_folder: str, data_dir: str)
     """Order-create documents straight from a drop folder of ``.xlsx`` and
     ``.csv`` workbooks, mapped and validated against the templates, product
     master and customer defaults in ``data_dir``."""
+    from pickyard.sources.tables import has_files
     from pickyard.sources.workbooks import read_order_csvs, read_order_workbooks
     rows = read_order_workbooks(spark, drop_folder)
-    try:
+    if has_files(spark, drop_folder, "*.csv"):
         rows = rows.unionByName(read_order_csvs(spark, drop_folder))
-    except Exception as exc:  # a folder without CSV files has no CSV schema
-        if "UNABLE_TO_INFER_SCHEMA" not in str(exc) and "PATH_NOT_FOUND" not in str(exc):
-            raise
     mapped = S.map_rows(rows, _t(spark, data_dir, "sheet_mappings"))
     validated = S.validate_rows(mapped, _t(spark, data_dir, "products"))
     return S.order_documents(validated.filter(F.col("accepted")),

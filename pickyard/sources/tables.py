@@ -27,6 +27,13 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(conf), hpath, jvm
 
 
+def has_files(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether ``folder`` directly holds a file matching ``pattern``."""
+    fs, root, jvm = _fs(spark, folder)
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(root, pattern))
+    return found is not None and len(found) > 0
+
+
 def list_snapshots(spark: SparkSession, target: str) -> list[str]:
     """Complete snapshot folders of ``target``, oldest first."""
     fs, root, jvm = _fs(spark, target)

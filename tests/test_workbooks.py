@@ -98,3 +98,11 @@ def test_workbook_folder_becomes_order_documents(spark, root):
     body = json.loads(d.body)
     assert body["orderItems"] == [{"itemIdentifier": {"sku": sku}, "qty": 5}]
     assert body["routingInfo"]["carrier"] == "UPS"
+
+
+def test_has_files(spark):
+    from pickyard.sources.tables import has_files
+    folder = tempfile.mkdtemp(prefix="pickyard-drop-")
+    assert not has_files(spark, folder, "*.csv")
+    open(os.path.join(folder, "a.csv"), "w").write("x\n1\n")
+    assert has_files(spark, folder, "*.csv")
