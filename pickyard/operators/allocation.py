@@ -50,6 +50,8 @@ def _stream(lines: DataFrame, lots: DataFrame, cols: list[str], line_qty: str,
         F.col(lot_qty).cast("bigint").alias("qty"), *cols)
     spark = lines.sparkSession
     ship_library(spark)
+    # An explicit partition count: adaptive execution may merge whole
+    # partitions but never splits one, so each group stays in one pass.
     return (line_rows.unionByName(lot_rows)
             .filter(~F.col("grp").startswith("m:"))
             .repartition(shuffle_partitions(spark), "grp")
