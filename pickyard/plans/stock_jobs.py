@@ -188,3 +188,48 @@ SELECT sku_n, pick_frequency, rank,
          || '-Column' || CAST(rank % 5 + 1 AS VARCHAR) AS slot
 FROM r
 """
+
+
+LOCATION_STOCK_CTE = """
+cur AS (
+  SELECT * FROM order_lines
+  QUALIFY row_number() OVER (PARTITION BY order_item_id ORDER BY updated_at DESC) = 1
+),
+p AS (
+  SELECT page_id, fetched_at, upper(trim(json_extract_string(body, '$.sku'), ' ')) AS sku,
+         CASE WHEN json_type(body, '$.ResourceList') = 'ARRAY' THEN json_extract(body, '$.ResourceList')
+              WHEN json_type(body, '$.data') = 'ARRAY' THEN json_extract(body, '$.data') END AS lst
+  FROM inventory_pages
+  WHERE endpoint = 'inventory/locations-by-sku' AND json_valid(body)
+    AND json_type(body) = 'OBJECT'
+),
+latest AS (
+  SELECT * FROM p WHERE sku IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY sku ORDER BY fetched_at DESC, page_id DESC) = 1
+),
+wanted AS (SELECT DISTINCT upper(trim(sku, ' ')) AS sku FROM cur),
+e AS (
+  SELECT l.sku, l.page_id, unnest(range(json_array_length(l.lst)::BIGINT)) AS pos, l.lst
+  FROM latest l WHERE l.sku IN (SELECT sku FROM wanted) AND l.lst IS NOT NULL
+),
+stock AS (
+  SELECT sku, CAST(pos AS INTEGER) AS pos,
+         TRY_CAST(json_extract(lst, '$[' || pos || '].LocationIdentifier.Id') AS BIGINT) AS location_id,
+         json_extract_string(lst, '$[' || pos || '].LocationIdentifier.NameKey.Name') AS location_name,
+         coalesce(CAST(trunc(TRY_CAST(trim(json_extract_string(lst, '$[' || pos || '].OnHand'))
+                                      AS DOUBLE)) AS BIGINT), 0) AS on_hand,
+         page_id
+  FROM e
+)"""
+
+LOCATION_STOCK_BY_SKU_SQL = f"""
+WITH {LOCATION_STOCK_CTE}
+SELECT sku, pos, location_id, location_name, on_hand, page_id FROM stock
+"""
+
+FULL_PALLET_SIZE_SQL = f"""
+WITH {LOCATION_STOCK_CTE}
+SELECT sku, pos, on_hand, max(on_hand) OVER (PARTITION BY sku) AS full_pallet,
+       on_hand = max(on_hand) OVER (PARTITION BY sku) AS is_full
+FROM stock
+"""

@@ -121,3 +121,12 @@ def test_slots_of_the_sketch_example(spark):
     got = {r.sku_n: r.slot for r in assign_slots(items, zones).collect()}
     assert got == {"w": "North-Row1-Column1", "x": "Row2-Column2", "y": "Row2-Column3",
                    "z": "Row3-Column4"}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["location_stock_by_sku", "full_pallet_size"])
+def test_location_stock_matches_sql(spark, root, folder, name):
+    data_dir = os.path.join(root, folder)
+    sql = {"location_stock_by_sku": J.LOCATION_STOCK_BY_SKU_SQL,
+           "full_pallet_size": J.FULL_PALLET_SIZE_SQL}[name]
+    assert_same(getattr(J, name)(spark, data_dir), sql, data_dir)
