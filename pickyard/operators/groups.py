@@ -33,11 +33,11 @@ def key_nodes(df: DataFrame) -> DataFrame:
              .withColumn("anchor", F.try_element_at(F.col("nodes"), F.lit(1)))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of an undirected edge list ``(src, dst)`` with the
     smallest node of its component.
 
-    Min-label propagation plus pointer jumping. Each round's labels are
+    Min-label propagation plus pointer jumping, until no label changes. Each round's labels are
     checkpointed to the shared checkpoint folder, so the lineage stays one
     round long and a lost executor costs at most one round; the change flag
     is computed in the same pass and counted from the checkpoint."""
@@ -49,7 +49,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
                 .distinct()).checkpoint(eager=True)
     labels = (und.groupBy(F.col("src").alias("node"))
                  .agg(F.least(F.min("dst"), F.min("src")).alias("label"))).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         # Each node takes the smallest label among its neighbours ...
         hop = (und.join(labels.withColumnRenamed("node", "dst"), "dst")
                   .groupBy(F.col("src").alias("node")).agg(F.min("label").alias("nbr")))
@@ -64,9 +64,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
                    .withColumn("changed", F.col("label") != F.col("old"))
                ).checkpoint(eager=True)
         labels = nxt.select("node", "label")
-        if nxt.filter("changed").limit(1).count() == 0:
-            break
-    return labels
+        if nxt.filter("changed").isEmpty():
+            return labels
 
 
 def member_nodes(lines: DataFrame, lots: DataFrame) -> tuple[DataFrame, DataFrame]:
