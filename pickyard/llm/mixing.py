@@ -119,14 +119,14 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def training_order(docs: DataFrame, id_col: str = "doc_id", **options: object) -> DataFrame:
     """The documents in training order, once for each time the mix takes them.
 
-    Rows that share an id each follow the positions of that id's first row.
+    Rows that share an id all follow the positions of one of them.
     """
-    mix = mix_sources(docs, id_col, **options)
-    takes = (mix.groupBy("doc_id").agg(F.min("positions").alias("_at"))
-                .withColumnRenamed("doc_id", "_id").checkpoint())
-    matched = docs.join(takes, docs[id_col].eqNullSafe(takes["_id"]))
-    return (matched.withColumn("_at", F.explode("_at")).orderBy("_at", id_col)
-                   .select(*(docs[c] for c in docs.columns)))
+    takes = (mix_sources(docs, id_col, **options).groupBy(F.struct("doc_id").alias("key"))
+             .agg(F.min("positions").alias("positions")).checkpoint())
+    keyed = docs.select(F.struct("*").alias("row"), F.struct(F.col(id_col).alias("doc_id")).alias("key"))
+    return (join_counted(keyed, takes, "key", "inner")
+            .select("row", "key", F.explode("positions").alias("position"))
+            .orderBy("position", "key").select("row.*"))
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

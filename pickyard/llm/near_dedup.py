@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickyard.llm.common import (folded_words, list_column, map_batches, mixed, prepare,
+from pickyard.llm.common import (folded_words, join_counted, list_column, map_batches, mixed, prepare,
                                  shingle_hashes, type_of)
 from pickyard.operators.groups import connected_components
 
@@ -216,6 +216,21 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                                                  F.lit(True))))
 
 
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         **options: object) -> DataFrame:
+    """The documents without those that an earlier one (by id) stands for. Of
+    rows that share an id one stays; rows without an id all stay."""
+    dropped = (near_duplicate_groups(docs, id_col, text_col, **options).filter("not kept")
+               .select(F.col("doc_id").alias(id_col)).distinct().checkpoint())
+    kept = join_counted(docs, dropped, id_col, "left_anti")
+    repeated = (docs.filter(F.col(id_col).isNotNull()).groupBy(id_col).count().filter("count > 1")
+                    .select(id_col)).checkpoint()
+    if repeated.isEmpty():
+        return kept
+    once = join_counted(kept, repeated, id_col, "left_semi").dropDuplicates([id_col])
+    return join_counted(kept, repeated, id_col, "left_anti").unionByName(once)
+
+
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: three-word shingles, 85 percent similar."""
     return near_duplicate_groups(spark.read.parquet(f"{sf_dir}/documents.parquet"),

@@ -130,19 +130,16 @@ def judge_texts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
     prepare(docs.sparkSession)
     key = F.struct(F.col(lang_col).alias("lang"), F.col(source_col).alias("source"))
     narrow = docs.select(key.alias("grp"), counts_column(F.col(text_col)).alias("c")).checkpoint()
-    fences = limits(narrow, "c").select(F.col("grp").alias("_grp"),
-                                        F.struct(*LEAST_SPREAD).alias("_range")).checkpoint()
-    counted = docs.drop(verdict).select("*", key.alias("_grp"),
-                                        counts_column(F.col(text_col)).alias("_counts"))
+    fences = limits(narrow, "c").select("grp", F.struct(*LEAST_SPREAD).alias("range")).checkpoint()
+    counted = docs.drop(verdict).select(F.struct("*").alias("row"), key.alias("grp"),
+                                        counts_column(F.col(text_col)).alias("c"))
     inside = F.lit(True)
-    for name, value in shares("_counts").items():
-        inside = inside & value.between(F.col(f"_range.{name}.low"), F.col(f"_range.{name}.high"))
-    failed = base_failed("_counts")
-    return (join_counted(counted, fences, "_grp", "left")
-            .withColumn(verdict, F.struct(
-                *(F.col(f"_counts.{c}").alias(c) for c in COUNTS), failed.alias("base_failed"),
-                (~failed & F.coalesce(inside, F.lit(True))).alias("kept")))
-            .drop("_grp", "_counts", "_range"))
+    for name, value in shares("c").items():
+        inside = inside & value.between(F.col(f"range.{name}.low"), F.col(f"range.{name}.high"))
+    failed = base_failed("c")
+    return join_counted(counted, fences, "grp", "left").select("row.*", F.struct(
+        *(F.col(f"c.{c}").alias(c) for c in COUNTS), failed.alias("base_failed"),
+        (~failed & F.coalesce(inside, F.lit(True))).alias("kept")).alias(verdict))
 
 
 def document_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
