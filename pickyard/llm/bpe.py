@@ -26,7 +26,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickyard.llm.common import prepare
+from pickyard.llm.common import prepare, values_of
 
 #: How texts split into pieces that are encoded on their own.
 PIECES = regex.compile(
@@ -36,7 +36,7 @@ PIECES = regex.compile(
 LOOSE_SPACE = re.compile(r" \s|\s ")
 
 #: Entries that each memo of a Python worker holds before it starts anew.
-MEMO = 1 << 19
+MEMO = 1 << 18
 #: Characters up to which a word's tokens are remembered.
 MEMO_LENGTH = 40
 
@@ -194,7 +194,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, text_col: str = "text",
 
     def kernel(texts: pa.Array) -> pa.Array:
         flat, ends = array("i"), [0]
-        for text in texts.to_pylist():
+        for text in values_of(texts):
             if text:
                 flat.fromlist(coder.value.encode(text))
             ends.append(len(flat))
@@ -212,7 +212,7 @@ def decode_ids(encoded: DataFrame, vocabulary: str, ids_col: str = "ids",
     coder = encoded.sparkSession.sparkContext.broadcast(BytePairCoder(read_ranks(vocabulary)))
 
     def kernel(lists: pa.Array) -> pa.Array:
-        return pa.array([coder.value.decode(ids or []) for ids in lists.to_pylist()], pa.binary())
+        return pa.array([coder.value.decode(ids or []) for ids in values_of(lists)], pa.binary())
     decoded = F.arrow_udf(kernel, "binary").asNondeterministic()
     return encoded.withColumn(bytes_col, decoded(F.col(ids_col)))
 

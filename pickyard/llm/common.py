@@ -51,6 +51,12 @@ def shingle_hashes(words: list[bytes], width: int) -> np.ndarray:
     return out
 
 
+def values_of(column: pa.Array) -> Iterator:
+    """The values of an Arrow column, of which few are Python objects at a time."""
+    for start in range(0, len(column), 256):
+        yield from column[start:start + 256].to_pylist()
+
+
 def map_batches(df: DataFrame, schema: str,
                 kernel: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
     """Apply a function of one Arrow batch to all of a table."""

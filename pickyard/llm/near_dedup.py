@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickyard.llm.common import (folded_words, join_counted, list_column, map_batches, mixed, prepare,
-                                 shingle_hashes, type_of)
+                                 shingle_hashes, type_of, values_of)
 from pickyard.operators.groups import connected_components
 
 REGISTERS = 128
@@ -93,7 +93,7 @@ def sketched(docs: DataFrame, shingle: int) -> DataFrame:
     of the whole set, and its registers."""
     def kernel(batch: pa.RecordBatch) -> pa.RecordBatch:
         sizes, first, second, registers = [], [], [], []
-        for text in batch.column("text").to_pylist():
+        for text in values_of(batch.column("text")):
             found = np.unique(shingle_hashes(folded_words(text), shingle))
             sizes.append(len(found))
             first.append(int(found.sum(dtype=np.uint64).view(np.int64)))
@@ -111,7 +111,7 @@ def shingle_sets(docs: DataFrame, shingle: int) -> DataFrame:
     """``(doc_id, shingles)``: the full sets, as sorted hashes."""
     def kernel(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = [np.unique(shingle_hashes(folded_words(t), shingle)).view(np.int64)
-                for t in batch.column("text").to_pylist()]
+                for t in values_of(batch.column("text"))]
         return pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), list_column(sets, pa.int64())], ["doc_id", "shingles"])
     return map_batches(docs, f"doc_id {type_of(docs, 'doc_id')}, shingles array<long>", kernel)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickyard.llm.common import join_counted, prepare, shingle_hashes
+from pickyard.llm.common import join_counted, prepare, shingle_hashes, values_of
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines",
           "n_capitals"]
@@ -64,7 +64,7 @@ def text_counts(text: str | None) -> tuple[int, ...]:
 def counts_column(text: Column) -> Column:
     """A struct of COUNTS for each text."""
     def kernel(texts: pa.Array) -> pa.Array:
-        table = np.array([text_counts(t) for t in texts.to_pylist()], np.int64)
+        table = np.array([text_counts(t) for t in values_of(texts)], np.int64)
         table = table.reshape(-1, len(COUNTS))
         return pa.StructArray.from_arrays([pa.array(c) for c in table.T], COUNTS)
     # Marked as not deterministic so that a filter on the result doesn't run it again.

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickyard.llm.common import prepare
+from pickyard.llm.common import prepare, values_of
 
 #: Labelled texts that the fit uses at most, chosen by a hash of their ids.
 SAMPLE = 20_000
@@ -84,7 +84,7 @@ def fit_ordinal(x: np.ndarray, grades: np.ndarray, decay: float = 1e-3,
 def term_use(texts: DataFrame) -> DataFrame:
     """``term`` with the number of toxic and of other texts that use it."""
     def kernel(texts: pa.Array) -> pa.Array:
-        return pa.array([sorted(set(terms_of(t))) for t in texts.to_pylist()],
+        return pa.array([sorted(set(terms_of(t))) for t in values_of(texts)],
                         pa.list_(pa.string()))
     terms = F.arrow_udf(kernel, "array<string>").asNondeterministic()(F.col("text"))
     return (texts.select("toxic", F.explode(terms).alias("term")).groupBy("term")
@@ -118,7 +118,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
 
     def kernel(texts: pa.Array) -> pa.Array:
         return pa.array([[len(found := terms_of(t)), *(place[w] for w in found if w in place)]
-                         for t in texts.to_pylist()], pa.list_(pa.int32()))
+                         for t in values_of(texts)], pa.list_(pa.int32()))
     found = texts.select("toxic", F.arrow_udf(kernel, "array<int>")(F.col("text")).alias("at"))
     rows = found.toPandas()
     counts = np.array([np.bincount(at[1:], minlength=len(place)) for at in rows["at"]])
@@ -134,7 +134,7 @@ def severity(text: Column, weights: dict[str, float], cuts: np.ndarray) -> Colum
     (by CUT); null and empty texts have no terms."""
     def kernel(texts: pa.Array) -> pa.Array:
         sums = []
-        for text in texts.to_pylist():
+        for text in values_of(texts):
             counts: dict[str, int] = {}
             for term in terms_of(text):
                 if term in weights:
