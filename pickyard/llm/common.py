@@ -59,11 +59,12 @@ def values_of(column: pa.Array) -> Iterator:
 
 def map_batches(df: DataFrame, schema: str,
                 kernel: Callable[[pa.RecordBatch], pa.RecordBatch]) -> DataFrame:
-    """Apply a function of one Arrow batch to all of a table."""
+    """Apply a function of one Arrow batch to all of a table, in pieces whose
+    results stay small."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield kernel(batch)
+            for start in range(0, batch.num_rows, 512):
+                yield kernel(batch.slice(start, 512))
     return df.mapInArrow(run, schema)
 
 
