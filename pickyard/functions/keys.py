@@ -77,6 +77,12 @@ def with_match_keys(df, sku="sku", item="item_id", qualifier="qualifier"):
               .withColumn("item_num", item_num(item)))
 
 
+def exact_whole(text: Column) -> Column:
+    """Text of digits as a bigint without a detour over double, which rounds
+    numbers above 2^53; NULL for other text and numbers that don't fit."""
+    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
+
+
 def to_int(col, default: int = 0) -> Column:
     """A number truncated toward zero; text that is not a finite number gives
     the default, and blank or NULL give 0."""
@@ -87,4 +93,4 @@ def to_int(col, default: int = 0) -> Column:
                        F.when(as_double < 0, F.ceil(as_double)).otherwise(F.floor(as_double)))
     return (F.when(c.isNull() | (as_text == ""), F.lit(0))
              .when(truncated.isNull(), F.lit(default))
-             .otherwise(truncated).cast("bigint"))
+             .otherwise(F.coalesce(exact_whole(as_text), truncated.cast("bigint"))).cast("bigint"))

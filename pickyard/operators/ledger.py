@@ -89,15 +89,21 @@ def replace_suggestions(existing: DataFrame, new_picks: DataFrame,
                         scope_lines: DataFrame | None = None) -> DataFrame:
     """New ledger: the existing picks of lines outside the scope (all picks
     dropped when no scope is given), then the new picks. ``origin`` tells
-    them apart. Re-running on its own output gives the same ledger."""
-    cols = ["order_item_id", "receive_item_id", "qty"]
+    them apart. Other columns of the ledger stay; new picks have the time of
+    the run in ``created_at`` and NULL elsewhere. Re-running on its own output
+    gives the same picks."""
+    cols = [c for c in existing.columns if c != "origin"]
+    if "created_at" in cols:
+        now = F.current_timestamp().cast(existing.schema["created_at"].dataType)
+        new_picks = new_picks.withColumn("created_at", now)
     if scope_lines is None:
         kept = existing.limit(0)
     else:
         kept = existing.join(scope_lines.select("order_item_id").distinct(),
                              "order_item_id", "left_anti")
     return (kept.select(*cols, F.lit("kept").alias("origin"))
-                .unionByName(new_picks.select(*cols, F.lit("new").alias("origin"))))
+                .unionByName(new_picks.select(*[c for c in cols if c in new_picks.columns],
+                                          F.lit("new").alias("origin")), allowMissingColumns=True))
 
 
 def order_totals(status: DataFrame) -> DataFrame:

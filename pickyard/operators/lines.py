@@ -59,13 +59,13 @@ def line_version_changes(order_lines: DataFrame) -> DataFrame:
 
 
 def select_lines(lines: DataFrame, order_ids_text: str, line_ids_text: str = "") -> DataFrame:
-    """Scope lines by order-id and line-id lists written as free text. An
-    empty line list means whole orders."""
+    """Scope lines by order-id and line-id lists written as free text. A line
+    list without a valid id means whole orders."""
     spark = lines.sparkSession
     orders = distinct_ids(spark, order_ids_text).withColumnRenamed("id", "order_id")
     scoped = lines.join(F.broadcast(orders), "order_id", "left_semi")
     line_ids = distinct_ids(spark, line_ids_text).withColumnRenamed("id", "order_item_id")
-    if line_ids_text and line_ids_text.strip():
+    if not line_ids.isEmpty():
         scoped = scoped.join(F.broadcast(line_ids), "order_item_id", "left_semi")
     return scoped
 

@@ -92,7 +92,7 @@ def suggestion_replace(spark: SparkSession, data_dir: str,
     picks = global_picks(order_lines, lots, sugg)
     new_ledger = ledger.replace_suggestions(sugg, picks, global_scope(order_lines))
     _write_ledger(new_ledger, ledger_target)
-    return new_ledger
+    return new_ledger.select("order_item_id", "receive_item_id", "qty", "origin")
 
 
 def competition_groups(spark: SparkSession, data_dir: str) -> DataFrame:

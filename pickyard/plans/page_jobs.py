@@ -384,12 +384,20 @@ def page_lines_for_import(pages: DataFrame, profile: str = "bulk",
     return latest.withColumn("updated_at", F.col("fetched_at"))
 
 
+def with_stored_columns(page_lines: DataFrame, current: DataFrame) -> DataFrame:
+    """Page lines with all columns of the table: what a page doesn't carry
+    keeps the value of the stored line."""
+    absent = [c for c in current.columns if c not in page_lines.columns]
+    return (page_lines.join(current.select("order_item_id", *absent), "order_item_id", "left")
+                      .select(*current.columns))
+
+
 def upsert_lines(current: DataFrame, page_lines: DataFrame) -> DataFrame:
-    """Page lines replace target lines of the same id; other target lines
+    """Page lines replace table lines of the same id; other table lines
     stay. ``source`` says where each row came from."""
-    page = page_lines.select(*IMPORT_COLS, F.lit("page").alias("source"))
-    kept = current.join(page.select("order_item_id"), "order_item_id", "left_anti")
-    return kept.select(*IMPORT_COLS, F.lit("table").alias("source")).unionByName(page)
+    page = with_stored_columns(page_lines, current).withColumn("source", F.lit("page"))
+    kept = current.join(page_lines.select("order_item_id"), "order_item_id", "left_anti")
+    return kept.withColumn("source", F.lit("table")).unionByName(page)
 
 
 def bulk_order_import(spark: SparkSession, data_dir: str, target: str | None = None,
@@ -401,10 +409,10 @@ def bulk_order_import(spark: SparkSession, data_dir: str, target: str | None = N
     current = L.current_lines(read_table(spark, data_dir, "order_lines"))
     out = upsert_lines(current, page_lines_for_import(pages, "bulk"))
     if target:
-        write_snapshot(out, target)
+        write_snapshot(out.drop("source"), target)
     if quarantine:
         write_snapshot(P.rejected_pages(pages), quarantine)
-    return out
+    return out.select(*IMPORT_COLS, "source")
 
 
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pickyard.functions.keys import to_int
+from pickyard.functions.keys import exact_whole, to_int
 from pickyard.functions.text import clean_text
 
 DETAIL = "orders/detail"
@@ -54,17 +54,21 @@ def whole_or_null(col: Column) -> Column:
     txt = F.trim(col)
     num = F.when(txt.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"),
                  txt.cast("double"))
-    return F.when(num.isNotNull(),
-                  F.when(num < 0, F.ceil(num)).otherwise(F.floor(num)).cast("bigint"))
+    truncated = F.when(num < 0, F.ceil(num)).otherwise(F.floor(num)).cast("bigint")
+    return F.coalesce(exact_whole(txt), F.when(num.isNotNull(), truncated))
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Add ``valid`` (the body is JSON), ``top_v`` and ``top_s`` (top-level
-    entries as Variant and as raw text, in document order)."""
+    """Add ``valid`` (the body is one JSON value), ``top_v`` and ``top_s``
+    (top-level entries as Variant and as raw text, in document order).
+
+    ``from_json`` also reads single quotes and ignores what follows a value,
+    so the body is judged as the only element of a strictly parsed array. A
+    body whose objects repeat a key is ambiguous and not valid."""
     body = F.col("body")
     top_v = F.from_json(body, "map<string,variant>")
-    arr = F.from_json(body, "array<string>")
-    valid = top_v.isNotNull() | arr.isNotNull() | F.try_parse_json(body).isNotNull()
+    alone = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    valid = F.coalesce(F.size(vget(alone, "$", "array<variant>")) == 1, F.lit(False))
     return (pages.withColumn("top_v", top_v)
                  .withColumn("top_s", F.from_json(body, "map<string,string>"))
                  .withColumn("valid", valid))
@@ -114,7 +118,7 @@ def unwrap_orders(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     texts = F.when(F.col("endpoint") == DETAIL, F.array(body)).otherwise(
         F.from_json(_list_text(F.col("top_v"), F.col("top_s"), body), "array<string>"))
     docs = F.transform(texts, lambda t: F.struct(t.alias("order_text"),
-                                                 F.parse_json(t).alias("o")))
+                                                 F.try_parse_json(t).alias("o")))
     docs = F.transform(docs, lambda d: F.struct(d["order_text"].alias("order_text"),
                                                 d["o"].alias("o"), read_only(d["o"]).alias("ro")))
     exploded = parsed.select(*keep, F.posexplode(docs).alias("order_pos", "d"))

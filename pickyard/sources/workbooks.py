@@ -11,7 +11,9 @@ Spark's own CSV reader into the same layout.
 
 from __future__ import annotations
 
+import csv
 import io
+import itertools
 import posixpath
 import re
 import zipfile
@@ -92,11 +94,21 @@ def sheet_rows(content: bytes) -> list[tuple[int, list[tuple[str, str | None]]]]
     return out
 
 
+def csv_rows(content: bytes) -> list:
+    """As ``sheet_rows`` for a CSV file: the first line names its cells."""
+    lines = list(csv.reader(io.StringIO(content.decode("utf-8-sig"), newline="")))
+    headers, rows = (lines[0], lines[1:]) if lines else ([], [])
+    return [(number, [(h, v if v.strip() else None)
+                      for h, v in itertools.zip_longest(headers, row[:len(headers)], fillvalue="")])
+            for number, row in enumerate(rows, 2) if row]
+
+
 def _decode(batches):
     for pdf in batches:
         names, nos, times, cells = [], [], [], []
         for path, mtime, content in zip(pdf["path"], pdf["modificationTime"], pdf["content"]):
-            for rn, row in sheet_rows(bytes(content)):
+            read = csv_rows if path.lower().endswith(".csv") else sheet_rows
+            for rn, row in read(bytes(content)):
                 names.append(posixpath.basename(path))
                 nos.append(rn)
                 times.append(mtime)
@@ -106,29 +118,21 @@ def _decode(batches):
                             "cells": cells})
 
 
-def read_order_workbooks(spark: SparkSession, path: str) -> DataFrame:
-    """Rows of the first sheet of every ``.xlsx`` workbook under ``path``."""
+def _read_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
     ship_library(spark)
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
              .option("recursiveFileLookup", "true").load(path)
              .select("path", F.col("modificationTime").cast("timestamp_ntz").alias("modificationTime"),
                      "content"))
     return files.mapInPandas(_decode, ROW_SCHEMA)
 
 
+def read_order_workbooks(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of the first sheet of every ``.xlsx`` workbook under ``path``."""
+    return _read_files(spark, path, "*.xlsx")
+
+
 def read_order_csvs(spark: SparkSession, path: str) -> DataFrame:
-    """CSV order sheets in the same layout: the header line names the cells,
-    the first data line is row 2. Row numbers follow the file order (a file
-    is numbered within itself, so its size bounds the work)."""
-    from pyspark.sql import Window
-    raw = (spark.read.option("header", True).option("pathGlobFilter", "*.csv").csv(path)
-           .select("*", "_metadata.file_name", "_metadata.file_modification_time"))
-    headers = [c for c in raw.columns if c not in ("file_name", "file_modification_time")]
-    w = Window.partitionBy("file_name").orderBy("_seq")
-    cells = F.array(*[F.struct(F.lit(h).alias("header"),
-                               F.when(F.trim(F.col(f"`{h}`")) != "", F.col(f"`{h}`"))
-                               .alias("value")) for h in headers])
-    return (raw.withColumn("_seq", F.monotonically_increasing_id())
-               .select("file_name", (F.row_number().over(w) + 1).cast("bigint").alias("row_no"),
-                       F.col("file_modification_time").cast("timestamp_ntz").alias("uploaded_at"),
-                       cells.alias("cells")))
+    """Rows of every ``.csv`` order sheet under ``path``. Each file has its own
+    header line, and its first data line is row 2."""
+    return _read_files(spark, path, "*.csv")
