@@ -35,7 +35,7 @@ PIECES = regex.compile(
 #: A space next to other white space. Elsewhere a piece starts at every space.
 LOOSE_SPACE = re.compile(r" \s|\s ")
 
-#: Entries that each memo of a Python worker holds before it starts anew.
+#: Entries that each memo of a Python worker holds at most. Frequent words come early.
 MEMO = 1 << 18
 #: Characters up to which a word's tokens are remembered.
 MEMO_LENGTH = 40
@@ -48,13 +48,12 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def remember(memo: dict, key: object, value: object) -> None:
-    if len(memo) >= MEMO:
-        memo.clear()
-    memo[key] = value
+    if len(memo) < MEMO:
+        memo[key] = value
 
 
 class BytePairCoder:
-    """Encodes and decodes texts by one vocabulary. Sent to the executors
+    """Encodes texts by one vocabulary. Sent to the executors
     without its automaton and memos, which each Python worker builds."""
 
     def __init__(self, ranks: dict[bytes, int]):
@@ -178,11 +177,6 @@ class BytePairCoder:
             out.extend(self.encode_word(part) if ids is None else ids)
         return out
 
-    def decode(self, ids: list[int]) -> bytes:
-        if self.automaton is None:
-            self.build()
-        return b"".join(map(self.tokens.__getitem__, ids))
-
 
 def encode_texts(docs: DataFrame, vocabulary: str, text_col: str = "text",
                  ids_col: str = "ids") -> DataFrame:
@@ -209,10 +203,12 @@ def decode_ids(encoded: DataFrame, vocabulary: str, ids_col: str = "ids",
     """Add the bytes that each list of token ids stands for; null lists give
     no bytes. A column named ``bytes_col`` is replaced."""
     prepare(encoded.sparkSession)
-    coder = encoded.sparkSession.sparkContext.broadcast(BytePairCoder(read_ranks(vocabulary)))
+    tokens = encoded.sparkSession.sparkContext.broadcast(
+        {rank: token for token, rank in read_ranks(vocabulary).items()})
 
     def kernel(lists: pa.Array) -> pa.Array:
-        return pa.array([coder.value.decode(ids or []) for ids in values_of(lists)], pa.binary())
+        token = tokens.value.__getitem__
+        return pa.array([b"".join(map(token, ids or [])) for ids in values_of(lists)], pa.binary())
     decoded = F.arrow_udf(kernel, "binary").asNondeterministic()
     return encoded.withColumn(bytes_col, decoded(F.col(ids_col)))
 
