@@ -10,6 +10,7 @@ from pickyard.functions import keys as K
 from pickyard.functions.locations import map_cell, parse_location
 from pickyard.operators import lines as L
 from pickyard.operators import pallets as PL
+from pickyard.operators.slotting import cluster_slots, top_up_pallets
 from pickyard.sources import inventory_pages as IP
 from pickyard.sources.tables import read_table, write_snapshot
 
@@ -233,3 +234,23 @@ SELECT sku, pos, on_hand, max(on_hand) OVER (PARTITION BY sku) AS full_pallet,
        on_hand = max(on_hand) OVER (PARTITION BY sku) AS is_full
 FROM stock
 """
+
+
+def pallet_top_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put received quantities onto the first pallet of their item with room,
+    whatever slot was planned for them."""
+    incoming = read_table(spark, data_dir, "putaways").select(
+        F.col("putaway_id").alias("incoming_id"), F.col("item_id").cast("string").alias("item"),
+        F.coalesce("qty", F.lit(0)).alias("quantity"))
+    pallets = (read_table(spark, data_dir, "pallets").filter("remaining_space > 0")
+               .select(F.col("pallet_id").alias("pallet_no"), "remaining_space",
+                       F.col("item_id").cast("string").alias("item"),
+                       F.col("location_name").alias("location")))
+    return top_up_pallets(incoming.filter("item is not null"), pallets.filter("item is not null"))
+
+
+def slot_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Within each pick batch sorted by destination, move an item to the next
+    item's slot when they share category or destination."""
+    items = read_table(spark, data_dir, "batch_items").withColumnRenamed("item_id", "item")
+    return cluster_slots(items)
