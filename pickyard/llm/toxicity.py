@@ -29,7 +29,7 @@ TERMS = 500
 SEEN = 5
 
 #: Chance of a grade above 0 from which a text counts as toxic. Toxic texts are rare, which
-#: pulls chances down; on held-out texts this finds nine in ten and flags 1 harmless one in 500.
+#: pulls chances down. Chosen on labelled texts outside the fit.
 CUT = 0.3
 #: Lengths of word beginnings that are terms of their own.
 BEGINNINGS = (4, 6)
