@@ -95,6 +95,19 @@ def test_passages_cover_every_shared_run(docs, texts):
     assert {i for i in covered if covered[i]} <= {*range(7, 29), 32}  # texts made of earlier ones
 
 
+def test_passages_whose_halves_are_in_other_documents(spark):
+    """Documents 3 and 4 of each group share a passage; 1 and 2 hold a half each."""
+    rng = random.Random(12)
+    rows = []
+    for group in range(0, 200, 5):
+        left, right = prose(rng, 30), prose(rng, 30)
+        rows += [(group + k, f"{prose(rng, 30)} {part} {prose(rng, 30)}") for k, part in enumerate(
+            (left, right, f"{left} {right}", f"{left} {right}"), 1)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r["doc_id"], r["first_doc_id"], r["start_word"], r["n_words"])
+                  for r in found.collect()) == [(g + 4, g + 3, 30, 60) for g in range(0, 200, 5)]
+
+
 def test_cut_passages_keeps_rows_and_other_text(spark):
     rng = random.Random(8)
     shared, own = prose(rng, 70), [prose(rng, 20) for _ in range(3)]
