@@ -108,6 +108,20 @@ def test_passages_whose_halves_are_in_other_documents(spark):
                   for r in found.collect()) == [(g + 4, g + 3, 30, 60) for g in range(0, 200, 5)]
 
 
+def test_passages_with_one_changed_word(spark):
+    """A passage of 60 words is over 80 percent similar wherever one word changes."""
+    rng = random.Random(13)
+    rows = []
+    for at in range(60):
+        words = prose(rng, 60).split()
+        rows.append((2 * at, f"{prose(rng, 20)} {' '.join(words)} {prose(rng, 20)}"))
+        words[at] = "edited"
+        rows.append((2 * at + 1, f"{prose(rng, 20)} {' '.join(words)} {prose(rng, 20)}"))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    lengths = {r["doc_id"] // 2: r["n_words"] for r in found.collect()}
+    assert lengths == {at: 60 if 5 <= at < 55 else max(at, 59 - at) for at in range(60)}
+
+
 def test_cut_passages_keeps_rows_and_other_text(spark):
     rng = random.Random(8)
     shared, own = prose(rng, 70), [prose(rng, 20) for _ in range(3)]
