@@ -15,7 +15,7 @@ from pickyard.functions.keys import to_int
 from pickyard.operators import lines as L
 from pickyard.operators import orders as O
 from pickyard.sources import order_pages as P
-from pickyard.sources.tables import export_csv, read_table, write_snapshot
+from pickyard.sources.tables import export_csv, has_files, read_table, write_snapshot
 
 AS_OF = "2025-04-01 00:00:00"
 SEARCH_TEXT = " north "
@@ -30,6 +30,19 @@ def _pages(spark, data_dir):
     return read_table(spark, data_dir, "order_pages")
 
 
+def _all_orders(spark, data_dir):
+    """The orders of all pages and, where that table has landed, of all
+    single-order documents. A row has either a ``page_id`` or a ``document_id``."""
+    pages = _pages(spark, data_dir).withColumn("document_id", F.lit(None).cast("bigint"))
+    if not has_files(spark, data_dir, "order_documents.parquet"):
+        return P.unwrap_orders(pages, ["page_id", "document_id", "endpoint"])
+    documents = read_table(spark, data_dir, "order_documents").select(
+        F.lit(None).cast("bigint").alias("page_id"), F.lit(P.DETAIL).alias("endpoint"),
+        "fetched_at", "body", "document_id")
+    return P.unwrap_orders(pages.select(*documents.columns).unionByName(documents),
+                           ["page_id", "document_id", "endpoint"])
+
+
 # -- documents ----------------------------------------------------------------
 
 def order_page_unwrap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,13 +182,13 @@ def attachment_links(spark: SparkSession, data_dir: str) -> DataFrame:
     last '/' of its href; a link without one is dropped. The name falls back
     to fileName, filename, then 'Attachment <id>'; the type to contentType,
     then ''."""
-    orders = P.unwrap_orders(_pages(spark, data_dir))
+    orders = _all_orders(spark, data_dir)
     links = F.from_json(F.get_json_object("order_text", "$._links"), "map<string,variant>")
-    ex = orders.select("page_id", "order_pos", P.order_id_of().alias("order_id"),
+    ex = orders.select("page_id", "document_id", "order_pos", P.order_id_of().alias("order_id"),
                        F.explode(F.map_entries(links)).alias("e"))
     v = F.col("e.value")
     link_objs = F.when(P.is_array(v), P.vget(v, "$", "array<variant>")).otherwise(F.array(v))
-    ex = ex.select("page_id", "order_pos", "order_id", F.col("e.key").alias("rel"),
+    ex = ex.select("page_id", "document_id", "order_pos", "order_id", F.col("e.key").alias("rel"),
                    F.posexplode(link_objs).alias("link_pos", "link"))
     link = F.col("link")
 
@@ -190,8 +203,9 @@ def attachment_links(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.concat(F.lit("Attachment "), att_id))
     kind = F.coalesce(first_text(["$.mimeType", "$.contentType"]), F.lit(""))
     return (ex.filter(hit)
-              .select("page_id", "order_pos", "order_id", "rel", "link_pos", href.alias("href"),
-                      att_id.alias("attachment_id"), name.alias("name"), kind.alias("type"))
+              .select("page_id", "document_id", "order_pos", "order_id", "rel", "link_pos",
+                      href.alias("href"), att_id.alias("attachment_id"), name.alias("name"),
+                      kind.alias("type"))
               .filter(F.col("attachment_id").isNotNull()))
 
 
@@ -199,7 +213,7 @@ def order_children_shred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The child records of every order document, one row per record, tagged
     with its child table: packages, package contents, serial numbers,
     billing charges, saved elements, shipping info and parcel options."""
-    orders = P.unwrap_orders(_pages(spark, data_dir))
+    orders = _all_orders(spark, data_dir)
     o, ro = F.col("o"), F.col("ro")
     oid = P.order_id_of()
 
@@ -216,25 +230,28 @@ def order_children_shred(spark: SparkSession, data_dir: str) -> DataFrame:
         "billing_charges": arr(["$.billing.billingCharges", "$.Billing.BillingCharges"]),
         "saved_elements": arr(["$.savedElements", "$.SavedElements"]),
         "shipping_info": one(["$.shipTo", "$.ShipTo"]),
-        "parcel_options": one(["$.parcelOptions", "$.ParcelOptions",
-                               "$.routingInfo.parcelOptions"]),
-        "outbound_serial_numbers": arr(["$.outboundSerialNumbers", "$.OutboundSerialNumbers"]),
+        "parcel_options": one(["$.parcelOption", "$.ParcelOption", "$.parcelOptions",
+                               "$.ParcelOptions", "$.routingInfo.parcelOptions"]),
+        "outbound_serial_numbers": arr([
+            "$.readOnly.outboundSerialNumbers", "$.ReadOnly.OutboundSerialNumbers",
+            "$.outboundSerialNumbers", "$.OutboundSerialNumbers"]),
     }
     parts = []
     for kind, col in kinds.items():
-        parts.append(orders.select("page_id", "order_pos", oid.alias("order_id"),
+        parts.append(orders.select("page_id", "document_id", "order_pos", oid.alias("order_id"),
                                    F.lit(kind).alias("child"),
                                    F.posexplode(col).alias("child_pos", "record")))
-    pk = orders.select("page_id", "order_pos", oid.alias("order_id"),
+    pk = orders.select("page_id", "document_id", "order_pos", oid.alias("order_id"),
                        F.posexplode(kinds["packages"]).alias("package_pos", "pkg"))
-    contents = pk.select("page_id", "order_pos", "order_id", F.lit("package_contents").alias("child"),
+    contents = pk.select("page_id", "document_id", "order_pos", "order_id",
+                         F.lit("package_contents").alias("child"),
                          F.posexplode(F.coalesce(
                              P.vget(F.col("pkg"), "$.packageContents", "array<variant>"),
                              P.vget(F.col("pkg"), "$.PackageContents", "array<variant>"),
                              F.array().cast("array<variant>"))).alias("child_pos", "record"))
     parts.append(contents)
     allp = reduce(lambda a, b: a.unionByName(b), parts)
-    return allp.select("page_id", "order_pos", "order_id", "child", "child_pos",
+    return allp.select("page_id", "document_id", "order_pos", "order_id", "child", "child_pos",
                        F.to_json("record").alias("record_json"))
 
 

@@ -168,3 +168,28 @@ def test_attachment_links_on_a_made_up_page(spark):
     pages.write.parquet(os.path.join(folder, "order_pages.parquet"))
     links = {(r.attachment_id, r.name, r.type) for r in J.attachment_links(spark, folder).collect()}
     assert links == {("77", "label.pdf", ""), ("55", "Attachment 55", "pdf")}
+
+
+def test_order_documents_fill_all_child_tables_and_links(spark, root):
+    data_dir = os.path.join(root, "sf0.001")
+    bodies = []
+    for text in pd.read_parquet(os.path.join(data_dir, "order_documents.parquet")).body:
+        try:
+            bodies.append(json.loads(text))
+        except ValueError:
+            pass
+    packages = [p for b in bodies for p in (b.get("readOnly") or {}).get("packages") or []]
+    expected = {
+        "packages": len(packages),
+        "package_contents": sum(len(p.get("packageContents") or []) for p in packages),
+        "outbound_serial_numbers": sum(
+            len((b.get("readOnly") or {}).get("outboundSerialNumbers") or []) for b in bodies),
+        "billing_charges": sum(len((b.get("billing") or {}).get("billingCharges") or [])
+                               for b in bodies),
+        "saved_elements": sum(len(b.get("savedElements") or []) for b in bodies),
+        "shipping_info": sum(isinstance(b.get("shipTo"), dict) for b in bodies),
+        "parcel_options": sum(isinstance(b.get("parcelOption"), dict) for b in bodies)}
+    rows = J.order_children_shred(spark, data_dir).filter("document_id is not null")
+    assert all(expected.values())
+    assert {r["child"]: r["count"] for r in rows.groupBy("child").count().collect()} == expected
+    assert J.attachment_links(spark, data_dir).filter("document_id is not null").count() > 0
