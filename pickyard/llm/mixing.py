@@ -76,27 +76,41 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     taken, 0 to 1, ascending), sorted by the first position; texts that aren't
     taken come last. Texts are taken whole, so a source misses its target by
     at most half a text. Null and empty texts have no words and positions like
-    any other text. The order depends only on ids and sizes, so reruns agree.
+    any other text. The order depends only on ids and texts, so reruns agree.
     """
+    return placed_texts(docs, [], id_col, text_col, source_col, weights, slopes, budget, passes).select(
+        "doc_id", "source", "size", "source_size", "target", "taken", "positions")
+
+
+def placed_texts(docs: DataFrame, carried: list[Column], id_col: str = "doc_id",
+                 text_col: str = "text", source_col: str = "source",
+                 weights: tuple[float, ...] = WEIGHTS,
+                 slopes: tuple[float, ...] = (0.5, -0.5, 0.0), budget: float = 1.5,
+                 passes: int = 2) -> DataFrame:
+    """The rows of :func:`mix_sources`, with the ``carried`` columns of each text;
+    if there are any, the rows aren't sorted."""
     ensure_checkpoint_dir(docs.sparkSession)
     size = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
-    sizes = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
-                        size.alias("size")).checkpoint()
+    narrow = [F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), size.alias("size"),
+              F.xxhash64(text_col).alias("print")]
+    sizes = docs.select(*narrow).checkpoint()
     targets = source_targets(sizes, weights, budget, passes).checkpoint()
     keyed = targets.select(F.struct("source").alias("key"), "place", "source_size", "target",
                            F.ceil(F.col("n_texts") / BLOCK).alias("n_blocks"))
     spread = F.xxhash64("doc_id", "size")
-    placed = (join_counted(sizes.withColumn("key", F.struct("source")), keyed, "key", "left")
-              .withColumn("spread", spread)
-              .withColumn("block", F.pmod("spread", F.col("n_blocks"))).drop("key", "n_blocks"))
 
-    blocks = placed.groupBy("place", "block").agg(F.sum("size").alias("block_size"))
+    def in_blocks(texts: DataFrame) -> DataFrame:
+        return (join_counted(texts.withColumn("key", F.struct("source")), keyed, "key", "left")
+                .withColumn("spread", spread)
+                .withColumn("block", F.pmod("spread", F.col("n_blocks"))).drop("key", "n_blocks"))
+
+    blocks = in_blocks(sizes).groupBy("place", "block").agg(F.sum("size").alias("block_size"))
     earlier = Window.partitionBy("place").orderBy("block").rowsBetween(
         Window.unboundedPreceding, -1)
     blocks = blocks.select("place", "block", F.coalesce(
         F.sum("block_size").over(earlier), F.lit(0)).alias("blocks_before")).checkpoint()
-    inside = Window.partitionBy("place", "block").orderBy("spread", "doc_id", "size").rowsBetween(
-        Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("place", "block").orderBy(
+        "spread", "doc_id", "size", "print").rowsBetween(Window.unboundedPreceding, -1)
     before = F.col("blocks_before") + F.coalesce(F.sum("size").over(inside), F.lit(0))
 
     slope = cycled(slopes, F.col("place"))
@@ -106,27 +120,24 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             F.col("before") + turn * F.col("source_size") + F.col("size") / 2 < F.col("target"),
             position((F.col("before") + turn * F.col("source_size")) / F.col("target"), slope))),
         lambda p: p.isNotNull())
+    placed = in_blocks(docs.select(*narrow, *carried) if carried else sizes)
     mixed = (join_counted(placed, blocks, ["place", "block"], "left")
              .withColumn("before", before).withColumn("positions", positions)
              .withColumn("taken", F.size("positions") * F.col("size")))
     # Texts that aren't taken follow in random order, which spreads them over the sort's tasks.
     first = F.coalesce(F.try_element_at("positions", F.lit(1)),
                        2 + F.col("spread") / F.lit(2.0**63))
-    return (mixed.orderBy(first, "doc_id")
-                 .select("doc_id", "source", "size", "source_size", "target", "taken", "positions"))
+    return mixed if carried else mixed.orderBy(first, "doc_id")
 
 
 def training_order(docs: DataFrame, id_col: str = "doc_id", **options: object) -> DataFrame:
     """The documents in training order, once for each time the mix takes them.
 
-    Rows that share an id all follow the positions of one of them.
+    Each row has its own positions, also if rows share an id or have none.
     """
-    takes = (mix_sources(docs, id_col, **options).groupBy(F.struct("doc_id").alias("key"))
-             .agg(F.min("positions").alias("positions")).checkpoint())
-    keyed = docs.select(F.struct("*").alias("row"), F.struct(F.col(id_col).alias("doc_id")).alias("key"))
-    return (join_counted(keyed, takes, "key", "inner")
-            .select("row", "key", F.explode("positions").alias("position"))
-            .orderBy("position", "key").select("row.*"))
+    return (placed_texts(docs, [F.struct("*").alias("row")], id_col, **options)
+            .select("row", "doc_id", "print", F.explode("positions").alias("position"))
+            .orderBy("position", "doc_id", "print").select("row.*"))
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

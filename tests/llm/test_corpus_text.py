@@ -195,6 +195,15 @@ def test_mix_meets_targets_and_repeats(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_training_order_keeps_texts_without_ids(spark):
+    rng = random.Random(10)
+    rows = [(None, prose(rng, 20), None, "ab"[i % 2]) for i in range(200)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    taken = sum(len(r["positions"]) for r in mixing.mix_sources(docs, budget=0.5).collect())
+    ordered = [r["text"] for r in mixing.training_order(docs, budget=0.5).collect()]
+    assert len(ordered) == taken == len(set(ordered)) == 100
+
+
 def test_bpe_equals_tiktoken(spark, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
