@@ -35,6 +35,9 @@ PICK_SCHEMA_SEQUENCE = ("order_item_id bigint, receive_item_id bigint, qty bigin
 
 LOT, LINE = 0, 1
 
+#: Lines of one group that a task takes where lines don't compete.
+LINES_PER_TASK = 20_000
+
 
 def _stream(lines: DataFrame, lots: DataFrame, cols: list[str], line_qty: str,
             lot_qty: str) -> DataFrame:
@@ -395,7 +398,9 @@ def _seq_line_lookups(item_tk, item_dk, sku_tk, qual_tk, qual_any, item_blank, e
     return [("sk", sku_tk, q)] if sku_tk is not None else []
 
 
-def _sequence_kernel(exact: bool):
+def _sequence_kernel(exact: bool, offers: int | None = None):
+    """The sequence policy over sorted groups. With ``offers`` nothing is allocated:
+    each line gets that many of its best lots, as if it were next."""
     def kernel(batches):
         group = None
         pending: dict = {}
@@ -441,23 +446,28 @@ def _sequence_kernel(exact: bool):
                 lookups = _seq_line_lookups(item_tk, item_dk, sku_tk, qual_tk, bool(qual_any),
                                             bool(item_blank), exact)
                 classes = [buckets[k] for k in lookups if k in buckets]
-                pick_no = 0
-                while open_qty > 0 and classes:
+                pick_no, shown = 0, []
+                while open_qty > 0 and classes and (offers is None or pick_no < offers):
                     chosen = _choose(classes, open_qty, alive)
                     if chosen is None:
                         break
                     seq, (avail, lot_id, idx) = chosen
                     take = min(open_qty, avail)
-                    open_qty -= take
                     pick_no += 1
                     alive[idx] = False
-                    for sl in homes[idx]:
-                        sl.note_removed(alive)
+                    if offers is None:
+                        open_qty -= take
+                        for sl in homes[idx]:
+                            sl.note_removed(alive)
+                    else:
+                        shown.append(idx)
                     out["order_item_id"].append(ident)
                     out["receive_item_id"].append(lot_id)
                     out["qty"].append(take)
                     out["seq"].append(seq)
                     out["line_pick"].append(pick_no)
+                for idx in shown:
+                    alive[idx] = True
             yield pd.DataFrame({
                 "order_item_id": pd.array(out["order_item_id"], dtype="int64"),
                 "receive_item_id": pd.array(out["receive_item_id"], dtype="int64"),
@@ -490,8 +500,22 @@ def _sequence_nodes(df: DataFrame, is_line: bool, exact: bool) -> DataFrame:
               .withColumn("anchor", F.try_element_at(F.col("nodes"), F.lit(1))))
 
 
-def _allocate_sequence(lines: DataFrame, lots: DataFrame, exact: bool,
-                       open_col: str, available_col: str) -> DataFrame:
+def _spread_lines(lines: DataFrame, lots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the lines of large groups over several tasks, each with all lots of
+    the group, for work that treats every line by itself."""
+    parts = (lines.groupBy("grp").agg(F.ceil(F.count("*") / LINES_PER_TASK).cast("int").alias("parts"))
+                  .filter("parts > 1")).checkpoint()
+
+    def placed(df: DataFrame, part) -> DataFrame:
+        return (df.join(parts, "grp", "left").withColumn("part", part)
+                  .withColumn("grp", F.concat_ws("#", "grp", "part")).drop("parts", "part"))
+    count = F.coalesce("parts", F.lit(1))
+    return (placed(lines, F.pmod(F.xxhash64("order_item_id"), count)),
+            placed(lots, F.explode(F.sequence(F.lit(0), count - 1))))
+
+
+def _allocate_sequence(lines: DataFrame, lots: DataFrame, exact: bool, open_col: str,
+                       available_col: str, offers: int | None = None) -> DataFrame:
     cols = SEQ_COLS + ["item_blank"]
     lines_k = with_sequence_keys(lines.filter(F.col(open_col) > 0)) \
         .withColumn("received", F.lit(None).cast("bigint")).withColumn("shelf_a", F.lit(False))
@@ -500,8 +524,10 @@ def _allocate_sequence(lines: DataFrame, lots: DataFrame, exact: bool,
         .withColumn("shelf_a", shelf_a())
     ln, lt = _grouped(_sequence_nodes(lines_k, True, exact), _sequence_nodes(lots_k, False, exact),
                       ["order_item_id", open_col, *cols], ["receive_item_id", available_col, *cols])
+    if offers is not None:
+        ln, lt = _spread_lines(ln, lt)
     stream = _stream(ln, lt, cols, open_col, available_col)
-    return stream.mapInPandas(_sequence_kernel(exact), PICK_SCHEMA_SEQUENCE)
+    return stream.mapInPandas(_sequence_kernel(exact, offers), PICK_SCHEMA_SEQUENCE)
 
 
 def allocate_by_sequence(lines: DataFrame, lots: DataFrame, open_col: str = "ordered_qty",
@@ -511,6 +537,14 @@ def allocate_by_sequence(lines: DataFrame, lots: DataFrame, open_col: str = "ord
     return _allocate_sequence(lines, lots, False, open_col, available_col)
 
 
+def next_sequence_picks(lines: DataFrame, lots: DataFrame, count: int = 3,
+                        open_col: str = "remaining_qty",
+                        available_col: str = "available_qty") -> DataFrame:
+    """The ``count`` lots that the sequence policy would prefer now for each line,
+    ranked by ``line_pick``. Lines don't compete: a lot may be offered to several."""
+    return _allocate_sequence(lines, lots, False, open_col, available_col, offers=count)
+
+
 def allocate_exact(lines: DataFrame, lots: DataFrame, open_col: str = "ordered_qty",
                    available_col: str = "available_qty") -> DataFrame:
     """The sequence preference over lots matching item and qualifier exactly."""

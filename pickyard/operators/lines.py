@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pickyard.functions.ids import distinct_ids
+from pickyard.functions.ids import distinct_ids, ids_column
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list) -> DataFrame:
@@ -70,6 +70,21 @@ def select_lines(lines: DataFrame, order_ids_text: str, line_ids_text: str = "")
     return scoped
 
 
+def requested_lines(lines: DataFrame, requests: DataFrame) -> DataFrame:
+    """The lines that at least one request covers. A request names orders and lines as
+    free text in ``order_ids`` and ``line_ids``; without a valid line id it covers whole
+    orders, else those of its lines that are in its orders."""
+    named = requests.select(ids_column("order_ids").alias("orders"),
+                            F.coalesce(ids_column("line_ids"), F.array().cast("array<bigint>"))
+                            .alias("only"))
+    named = named.select(F.explode("orders").alias("order_id"), "only")
+    whole = named.filter(F.size("only") == 0).select("order_id").distinct()
+    listed = named.select("order_id", F.explode("only").alias("order_item_id")).distinct()
+    return lines.join(whole, "order_id", "left_semi").unionByName(
+        lines.join(whole, "order_id", "left_anti")
+             .join(listed, ["order_id", "order_item_id"], "left_semi"))
+
+
 def report_page(lines: DataFrame, order_by: list[str], number: int, size: int) -> DataFrame:
     """Page ``number`` (1-based) of ``size`` rows of the sorted report, with
     the 1-based row number. Uses a global sort plus offset/limit, which Spark

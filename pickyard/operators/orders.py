@@ -14,6 +14,8 @@ from pickyard.sources.order_pages import first_of, unwrap_orders, vget, whole_or
 
 RANGES = {"24h": 24, "7d": 24 * 7, "30d": 24 * 30}
 MS_PER_HOUR = 3_600_000
+#: What an order's latest version needs to appear on the dashboard.
+IS_LISTED = "is_open and created_at is not null"
 
 
 def range_hours(name: str) -> int:
@@ -84,20 +86,20 @@ def _open_flag() -> Column:
     is_bool = F.coalesce(is_open.isin("true", "false"), F.lit(False))
     status_name = F.coalesce(F.nullif(vget(ro, "$.statusName"), F.lit("")),
                              F.nullif(vget(ro, "$.StatusName"), F.lit("")))
-    status = vget(ro, "$.status", "variant")
+    status = F.coalesce(vget(ro, "$.status", "variant"), vget(ro, "$.Status", "variant"))
     status_id = F.coalesce(vget(ro, "$.statusId", "variant"), vget(ro, "$.StatusId", "variant"))
     id_is_num = F.coalesce(F.to_json(status_id).rlike("^-?[0-9]"), F.lit(False))
     return (F.when(is_bool, vget(ro, "$.isOpen", "boolean"))
              .when(status_name.isNotNull(), F.lower(status_name) == "open")
-             .when(status.isNotNull(), F.coalesce(vget(ro, "$.status", "double") == 0, F.lit(False)))
+             .when(status.isNotNull(), F.coalesce(vget(status, "$", "double") == 0, F.lit(False)))
              .when(id_is_num, vget(status_id, "$", "double").isin(1.0, 2.0))
              .otherwise(F.lit(False)))
 
 
-def open_order_versions(pages: DataFrame) -> DataFrame:
-    """Every open order version on the pages with number, account,
-    warehouse and creation time; versions without a readable creation time
-    are dropped."""
+def order_versions(pages: DataFrame) -> DataFrame:
+    """Every version of every order on the pages: number, account, warehouse,
+    ``created_at`` (NULL if absent or unreadable) and ``is_open``. Versions
+    without a number are left out."""
     orders = unwrap_orders(pages)
     o, ro = F.col("o"), F.col("ro")
     number = F.coalesce(first_of(o, ["$.orderNumber", "$.OrderNumber", "$.orderNo", "$.orderId"]),
@@ -107,14 +109,13 @@ def open_order_versions(pages: DataFrame) -> DataFrame:
     warehouse = F.coalesce(vget(o, "$.warehouse"), vget(ro, "$.warehouseName"), F.lit(""))
     created_raw = F.coalesce(vget(o, "$.createdAt"), vget(o, "$.CreatedAt"), vget(o, "$.created"),
                              vget(ro, "$.createDate"), vget(ro, "$.createdDate"),
-                             vget(o, "$.CreateDate"), vget(ro, "$.creationDate"))
+                             vget(o, "$.CreateDate"), vget(ro, "$.creationDate"),
+                             vget(ro, "$.CreationDate"))
     return (orders.select("page_id", "order_pos", "fetched_at",
                           number.alias("order_number"), account.alias("account"),
                           warehouse.alias("warehouse"), _try_ntz(created_raw).alias("created_at"),
                           _open_flag().alias("is_open"))
-                  .filter(F.col("created_at").isNotNull() & F.col("is_open")
-                          & F.col("order_number").isNotNull())
-                  .drop("is_open"))
+                  .filter(F.col("order_number").isNotNull()))
 
 
 def latest_version(df: DataFrame, key: str) -> DataFrame:
@@ -126,9 +127,11 @@ def latest_version(df: DataFrame, key: str) -> DataFrame:
 
 
 def open_orders(pages: DataFrame) -> DataFrame:
-    """Open orders, one row per order number (its latest fetched version)."""
-    return latest_version(open_order_versions(pages), "order_number").select(
-        "order_number", "account", "warehouse", "created_at", "page_id")
+    """Orders whose latest fetched version is open and has a readable creation
+    time. An order that has closed since doesn't fall back on an older version."""
+    latest = latest_version(order_versions(pages), "order_number")
+    return latest.filter(IS_LISTED).select("order_number", "account", "warehouse", "created_at",
+                                           "page_id")
 
 
 def created_within(orders: DataFrame, range_name: str, as_of: str) -> DataFrame:

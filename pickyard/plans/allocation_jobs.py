@@ -1,9 +1,8 @@
 """Allocation jobs: tiered, sequence and exact policies and the reports that
 read their picks.
 
-Jobs that rewrite the suggestion ledger take an optional ``ledger_target``:
-when given, the new ledger is written there as one snapshot; the returned
-DataFrame is the same either way.
+Jobs that rewrite the suggestion ledger publish their picks and the new ledger as
+one release under ``target`` (see :mod:`pickyard.sources.releases`).
 """
 
 from __future__ import annotations
@@ -16,7 +15,8 @@ from pickyard.operators import allocation as A
 from pickyard.operators import groups as G
 from pickyard.operators import ledger, lines as L
 from pickyard.operators import matching as M
-from pickyard.sources.tables import read_table, write_snapshot
+from pickyard.sources.releases import Release
+from pickyard.sources.tables import read_table
 
 GLOBAL_SCOPE_SINCE = "2025-03-25 00:00:00"
 
@@ -31,9 +31,15 @@ def _fresh_lots(lots: DataFrame) -> DataFrame:
     return lots.withColumn("remaining_qty", F.coalesce("available_qty", F.lit(0)))
 
 
-def _write_ledger(new_ledger: DataFrame, ledger_target: str | None) -> None:
-    if ledger_target:
-        write_snapshot(new_ledger, ledger_target)
+def record_picks(spark: SparkSession, job: str, target: str | None, picks: DataFrame,
+                 suggestions: DataFrame, scope: DataFrame | None) -> DataFrame:
+    """Publish the picks and the ledger in which they replace those of ``scope`` (of
+    every line without one). Returns the stored picks."""
+    run = Release(spark, job, target)
+    picks = run.table("picks", picks)
+    run.table("suggestions", ledger.replace_suggestions(suggestions, picks, scope))
+    run.publish()
+    return picks
 
 
 # -- tiered ------------------------------------------------------------------
@@ -46,16 +52,12 @@ def tiered_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.allocate_tiered(demand, _fresh_lots(lots))
 
 
-def tiered_allocation(spark: SparkSession, data_dir: str,
-                      ledger_target: str | None = None) -> DataFrame:
+def tiered_allocation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Allocate lots to all current lines by match tier, largest remaining
-    lot first, lots shared between lines; optionally write the new ledger."""
-    picks = tiered_picks(spark, data_dir)
-    if ledger_target:
-        order_lines, _, sugg = _tables(spark, data_dir)
-        scope = L.open_demand_lines(order_lines)
-        _write_ledger(ledger.replace_suggestions(sugg, picks, scope), ledger_target)
-    return picks
+    lot first, lots shared between lines, and publish the new ledger."""
+    order_lines, _, sugg = _tables(spark, data_dir)
+    return record_picks(spark, "tiered-allocation", target, tiered_picks(spark, data_dir), sugg,
+                        L.open_demand_lines(order_lines))
 
 
 def global_scope(order_lines: DataFrame) -> DataFrame:
@@ -73,25 +75,23 @@ def global_picks(order_lines: DataFrame, lots: DataFrame, sugg: DataFrame) -> Da
 
 
 def tiered_allocation_global(spark: SparkSession, data_dir: str,
-                             ledger_target: str | None = None) -> DataFrame:
+                             target: str | None = None) -> DataFrame:
     """Allocate recently updated lines by tier against the stock every other
-    line's suggestions leave."""
+    line's suggestions leave, and publish the new ledger."""
     order_lines, lots, sugg = _tables(spark, data_dir)
-    picks = global_picks(order_lines, lots, sugg)
-    if ledger_target:
-        _write_ledger(ledger.replace_suggestions(sugg, picks, global_scope(order_lines)),
-                      ledger_target)
-    return picks
+    return record_picks(spark, "tiered-allocation-global", target,
+                        global_picks(order_lines, lots, sugg), sugg, global_scope(order_lines))
 
 
-def suggestion_replace(spark: SparkSession, data_dir: str,
-                       ledger_target: str | None = None) -> DataFrame:
-    """The rewritten ledger: picks of lines outside the recent scope kept,
-    then the scope's new picks."""
+def suggestion_replace(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish and return the rewritten ledger: picks of lines outside the recent
+    scope kept, then the scope's new picks."""
     order_lines, lots, sugg = _tables(spark, data_dir)
     picks = global_picks(order_lines, lots, sugg)
-    new_ledger = ledger.replace_suggestions(sugg, picks, global_scope(order_lines))
-    _write_ledger(new_ledger, ledger_target)
+    run = Release(spark, "suggestion-replace", target)
+    new_ledger = run.table("suggestions", ledger.replace_suggestions(sugg, picks,
+                                                                     global_scope(order_lines)))
+    run.publish()
     return new_ledger.select("order_item_id", "receive_item_id", "qty", "origin")
 
 
@@ -105,31 +105,25 @@ def competition_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- sequence and exact -----------------------------------------------------
 
-def sequence_allocation(spark: SparkSession, data_dir: str,
-                        ledger_target: str | None = None) -> DataFrame:
+def sequence_allocation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Eight-step pallet preference over unreserved lots; a lot serves one
-    line only."""
+    line only. Publishes the new ledger."""
     order_lines, lots, sugg = _tables(spark, data_dir)
     cur = L.current_lines(order_lines)
     demand = cur.filter(F.col("ordered_qty") > 0)
     kept = sugg.join(cur.select("order_item_id"), "order_item_id", "left_anti")
     free = ledger.unreserved_lots(lots, kept)
-    picks = A.allocate_by_sequence(demand, free)
-    if ledger_target:
-        _write_ledger(ledger.replace_suggestions(sugg, picks, cur), ledger_target)
-    return picks
+    return record_picks(spark, "sequence-allocation", target,
+                        A.allocate_by_sequence(demand, free), sugg, cur)
 
 
-def exact_allocation(spark: SparkSession, data_dir: str,
-                     ledger_target: str | None = None) -> DataFrame:
+def exact_allocation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """All current lines from scratch with the sequence preference, lots
     matching item and qualifier exactly; the ledger becomes these picks."""
     order_lines, lots, sugg = _tables(spark, data_dir)
     demand = L.open_demand_lines(order_lines)
-    picks = A.allocate_exact(demand, lots)
-    if ledger_target:
-        _write_ledger(ledger.replace_suggestions(sugg, picks, None), ledger_target)
-    return picks
+    return record_picks(spark, "exact-allocation", target, A.allocate_exact(demand, lots), sugg,
+                        None)
 
 
 # -- candidate reports -------------------------------------------------------
@@ -231,6 +225,16 @@ def item_or_sku_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _seq_candidate_counts(L.current_lines(order_lines), free, False)
 
 
+def next_sequence_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three lots that the sequence policy would prefer now for each line with open
+    quantity, for a planner to choose from."""
+    order_lines, lots, sugg = _tables(spark, data_dir)
+    lines = ledger.line_status(L.current_lines(order_lines), sugg).filter(F.col("remaining_qty") > 0)
+    offers = A.next_sequence_picks(lines, ledger.unreserved_lots(lots, sugg), count=3)
+    return offers.select("order_item_id", F.col("line_pick").alias("pick_rank"), "receive_item_id",
+                         "seq", "qty")
+
+
 def pick_sequence_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preference class of every in-stock lot for open quantities 6 and 24."""
     lots = read_table(spark, data_dir, "inventory_lots").filter(F.col("available_qty") > 0)

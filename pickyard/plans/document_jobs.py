@@ -9,7 +9,8 @@ from pickyard.operators import ledger, lines as L
 from pickyard.operators import payloads as PY
 from pickyard.operators import sheets as S
 from pickyard.plans.allocation_jobs import tiered_picks
-from pickyard.sources.tables import read_table, write_outbox, write_snapshot
+from pickyard.sources.releases import Release
+from pickyard.sources.tables import read_table
 
 
 def _t(spark, data_dir, name):
@@ -32,9 +33,15 @@ def sheet_column_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return _mapped(spark, data_dir)
 
 
-def sheet_row_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mapped rows split into accepted and rejected, with the reason."""
-    return _validated(spark, data_dir).select("file_name", "row_no", "accepted", "reason")
+def sheet_row_validation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Mapped rows split into accepted and rejected, with the reason; published
+    with the counts of both."""
+    run = Release(spark, "sheet-validation", target)
+    rows = run.table("validated_rows", _validated(spark, data_dir).select(
+        "file_name", "row_no", "accepted", "reason"))
+    run.table("row_counts", validation_counts(rows))
+    run.publish()
+    return rows
 
 
 def validation_counts(validated: DataFrame) -> DataFrame:
@@ -50,21 +57,19 @@ def order_create_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.order_documents(accepted, _t(spark, data_dir, "order_defaults"))
 
 
-def sheet_order_import(spark: SparkSession, data_dir: str,
-                       output_dir: str | None = None) -> DataFrame:
+def sheet_order_import(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Workbooks to order-create documents: one row per order with its line
-    count and total quantity. With an output folder, also writes the
-    rejected rows, the counts and the documents as JSON."""
-    validated = _validated(spark, data_dir)
-    docs = S.order_documents(validated.filter(F.col("accepted")),
-                             _t(spark, data_dir, "order_defaults"))
-    if output_dir:
-        base = output_dir.rstrip("/")
-        write_snapshot(validated.filter(~F.col("accepted"))
-                       .select("file_name", "row_no", "reason"), f"{base}/rejected_rows")
-        write_snapshot(validation_counts(validated), f"{base}/row_counts")
-        write_outbox(docs.select("customer_id", "facility_id", "reference_num", "body"),
-                     f"{base}/order_documents")
+    count and total quantity. Publishes the documents as JSON with the rejected
+    rows and the counts."""
+    run = Release(spark, "sheet-import", target)
+    validated = run.table("validated_rows", _validated(spark, data_dir))
+    docs = run.table("created_orders", S.order_documents(
+        validated.filter(F.col("accepted")), _t(spark, data_dir, "order_defaults")))
+    run.table("rejected_rows", validated.filter(~F.col("accepted"))
+              .select("file_name", "row_no", "reason"))
+    run.table("row_counts", validation_counts(validated))
+    run.messages("created_orders", docs.select("customer_id", "facility_id", "reference_num", "body"))
+    run.publish()
     return docs.select("customer_id", "facility_id", "reference_num", "line_count", "total_qty")
 
 
@@ -80,15 +85,16 @@ def allocation_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def allocation_push_outbox(spark: SparkSession, data_dir: str,
-                           outbox: str | None = None) -> DataFrame:
-    """One outbound message per order from the current ledger; orders with
-    nothing to send are flagged and not written."""
+                           target: str | None = None) -> DataFrame:
+    """One outbound message per order from the current ledger, published as an
+    outbox; orders with nothing to send are flagged and not in it."""
     cur = L.current_lines(_t(spark, data_dir, "order_lines"))
     orders = cur.select("order_id").distinct()
     picks = ledger.suggestions_for_lines(_t(spark, data_dir, "suggestions"), cur)
-    out = PY.allocation_messages(orders, picks)
-    if outbox:
-        write_outbox(out.filter("has_allocations").select("order_id", "body"), outbox)
+    run = Release(spark, "allocation-push", target)
+    out = run.table("pushes", PY.allocation_messages(orders, picks))
+    run.messages("outbox", out.filter("has_allocations").select("order_id", "body"))
+    run.publish()
     return out
 
 

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from pickyard.functions.keys import to_int
 from pickyard.operators import lines as L
 from pickyard.operators import orders as O
+from pickyard.operators.merges import merge_rows
 from pickyard.sources import order_pages as P
-from pickyard.sources.tables import export_csv, has_files, read_table, write_snapshot
+from pickyard.sources.releases import Release, latest_release
+from pickyard.sources.tables import has_files, read_table
 
 AS_OF = "2025-04-01 00:00:00"
 SEARCH_TEXT = " north "
@@ -135,10 +137,9 @@ def detail_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.coalesce("stored", F.lit(False)).alias("stored"))
 
 
-def dimension_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Customer and facility dimensions seen on the orders: one row per
-    (kind, id) named by its latest occurrence."""
-    orders = P.unwrap_orders(_pages(spark, data_dir))
+def seen_names(orders: DataFrame) -> DataFrame:
+    """Customers and facilities on the orders: one row per (kind, id), named
+    by its latest occurrence."""
     ro = F.col("ro")
 
     def dim(kind, camel, pascal):
@@ -151,28 +152,76 @@ def dimension_upsert(spark: SparkSession, data_dir: str, target: str | None = No
         dim("facility", "facilityIdentifier", "FacilityIdentifier")).filter(F.col("id").isNotNull())
     # An aggregate, not a window: one customer may carry a large share of all
     # orders, and max_by combines partially before the shuffle.
-    out = (seen.groupBy("kind", "id")
-               .agg(F.max_by("name", F.struct("fetched_at", "page_id", "order_pos")).alias("name")))
-    if target:
-        write_snapshot(out, target)
-    return out
+    return (seen.groupBy("kind", "id")
+                .agg(F.max_by("name", F.struct("fetched_at", "page_id", "order_pos")).alias("name")))
 
 
-def order_header_sync(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def _store_names(run: Release, names: DataFrame) -> DataFrame:
+    """Store the names, and each kind as a table of its own."""
+    names = run.table("names", names)
+    for kind, table in (("customer", "customers"), ("facility", "facilities")):
+        run.table(table, names.filter(F.col("kind") == kind).select("id", "name"))
+    return names
+
+
+def dimension_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The customers and facilities seen on the orders, under their latest names, merged
+    into the last release under ``target``."""
+    names = seen_names(P.unwrap_orders(_pages(spark, data_dir)))
+    last = latest_release(spark, target) if target else None
+    run = Release(spark, "dimensions", target)
+    names = _store_names(run, merge_rows(
+        read_table(spark, last, "names") if last else names.limit(0), names, ["kind", "id"]))
+    run.publish()
+    return names.drop("change")
+
+
+def merged_headers(pages: DataFrame) -> DataFrame:
     """One header per order: fields of the last version, except created
     date and creator, which keep the first version's values."""
-    heads = O.order_headers(_pages(spark, data_dir)).filter(F.col("order_id").isNotNull())
+    heads = O.order_headers(pages).filter(F.col("order_id").isNotNull())
     cols = ["reference_num", "status", "last_modified_date", "customer_id", "facility_id", "notes"]
     order_key = F.struct("fetched_at", "page_id", "order_pos")
     agg = heads.groupBy("order_id").agg(
         F.max_by(F.struct(*cols), order_key).alias("last"),
         F.min_by(F.struct("created_date", "created_by_id"), order_key).alias("first"))
-    out = agg.select("order_id", "last.reference_num", "last.status", "first.created_date",
-                     "first.created_by_id", "last.last_modified_date", "last.customer_id",
-                     "last.facility_id", "last.notes")
-    if target:
-        write_snapshot(out, target)
-    return out
+    return agg.select("order_id", "last.reference_num", "last.status", "first.created_date",
+                      "first.created_by_id", "last.last_modified_date", "last.customer_id",
+                      "last.facility_id", "last.notes")
+
+
+def merge_order_store(pages: DataFrame, stored: DataFrame | None = None,
+                      stored_names: DataFrame | None = None, target: str | None = None) -> DataFrame:
+    """Merge the orders on new pages into the stored headers, and the customers and
+    facilities on them into the stored names (see ``merge_rows``).
+
+    A stored order keeps its creation date and creator. Publishes headers, customers and
+    facilities together, and returns the headers with current names."""
+    headers, names = merged_headers(pages), seen_names(P.unwrap_orders(pages))
+    run = Release(pages.sparkSession, "order-store", target)
+    names = _store_names(run, merge_rows(
+        names.limit(0) if stored_names is None else stored_names, names, ["kind", "id"]))
+    headers = merge_rows(headers.limit(0) if stored is None else stored, headers, ["order_id"],
+                         keep=("created_date", "created_by_id"))
+    for kind in ("customer", "facility"):
+        named = names.filter(F.col("kind") == kind).select(F.col("id").alias(f"{kind}_id"),
+                                                           F.col("name").alias(f"{kind}_name"))
+        headers = headers.join(named, f"{kind}_id", "left")
+    headers = run.table("order_headers", headers.select(
+        "order_id", "reference_num", "status", "created_date", "created_by_id",
+        "last_modified_date", "customer_id", "customer_name", "facility_id", "facility_name",
+        "notes", "change"))
+    run.publish()
+    return headers
+
+
+def order_header_sync(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """One header per order, merged into the last release under ``target`` with the
+    customers and facilities on the pages."""
+    last = latest_release(spark, target) if target else None
+    stored = [read_table(spark, last, name) for name in ("order_headers", "names")] if last else []
+    return merge_order_store(_pages(spark, data_dir), *stored, target=target).drop(
+        "customer_name", "facility_name", "change")
 
 
 def attachment_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,10 +332,13 @@ def open_order_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def throughput_series(orders: DataFrame) -> DataFrame:
+    return O.throughput(orders, "24h", AS_OF).unionByName(O.throughput(orders, "7d", AS_OF))
+
+
 def order_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per hour over the last day and per day over the last week."""
-    oo = _open(spark, data_dir)
-    return O.throughput(oo, "24h", AS_OF).unionByName(O.throughput(oo, "7d", AS_OF))
+    return throughput_series(_open(spark, data_dir))
 
 
 def order_age_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,9 +353,9 @@ def open_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
         "order_number", "account", "warehouse", "created_at")
 
 
-def newest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Open orders of the last 7 days, newest first, with age text."""
-    oo = O.with_age_text(O.created_within(_open(spark, data_dir), "7d", AS_OF), AS_OF)
+def newest_orders(orders: DataFrame) -> DataFrame:
+    """Those of the last 7 days among open orders, newest first, with age text."""
+    oo = O.with_age_text(O.created_within(orders, "7d", AS_OF), AS_OF)
     w = Window.orderBy(F.col("created_at").desc(), F.col("order_number"))
     return oo.select(
         F.row_number().over(w).cast("bigint").alias("row_no"), "order_number", "account",
@@ -312,37 +364,45 @@ def newest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         "age_text")
 
 
-def newest_orders_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """The newest-first order list; written as one quoted CSV when ``path``
-    is given."""
-    out = newest_orders(spark, data_dir)
-    if path:
-        export_csv(out.orderBy("row_no"), path)
+def _export_newest(run: Release, orders: DataFrame) -> DataFrame:
+    out = run.table("newest_orders", newest_orders(orders))
+    run.report("newest_orders", out.orderBy("row_no"))
+    return out
+
+
+def newest_orders_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The newest-first order list, published as one quoted CSV file."""
+    run = Release(spark, "newest-orders", target)
+    out = _export_newest(run, _open(spark, data_dir))
+    run.publish()
     return out
 
 
 def open_order_dashboard(spark: SparkSession, data_dir: str,
-                         export_path: str | None = None) -> DataFrame:
-    """The 30-day dashboard: one KPI row; the daily series and the exported
-    list come from :func:`order_throughput` and :func:`newest_orders_csv`."""
-    oo = O.created_within(_open(spark, data_dir), "30d", AS_OF)
-    if export_path:
-        newest_orders_csv(spark, data_dir, export_path)
-    return O.kpis(oo, AS_OF)
+                         target: str | None = None) -> DataFrame:
+    """The 30-day dashboard: one KPI row, published with the throughput series and
+    the newest-first order list as CSV."""
+    run = Release(spark, "dashboard", target)
+    orders = run.table("open_orders", _open(spark, data_dir))
+    kpis = run.table("kpis", O.kpis(O.created_within(orders, "30d", AS_OF), AS_OF))
+    run.table("throughput", throughput_series(orders))
+    _export_newest(run, orders)
+    run.publish()
+    return kpis
 
 
 def kpi_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open and new-in-24h counts at each midnight of March, using only the
     pages fetched before it, and their change from the previous day.
 
-    Each open version is the latest of its order from its fetch time until
-    the next version's fetch, so it counts for the snapshots in that span;
+    Each version is the latest of its order from its fetch time until the
+    next version's fetch, so an open one counts for the snapshots in that span;
     the span is exploded (at most one row per snapshot) instead of joining
     versions with snapshots."""
     first, last = "2025-03-02 00:00:00", AS_OF
-    versions = O.open_order_versions(_pages(spark, data_dir))
+    versions = O.order_versions(_pages(spark, data_dir))
     w = Window.partitionBy("order_number").orderBy("fetched_at", "page_id", "order_pos")
-    v = versions.withColumn("next_at", F.lead("fetched_at").over(w))
+    v = versions.withColumn("next_at", F.lead("fetched_at").over(w)).filter(O.IS_LISTED)
 
     def midnight(c):
         return F.date_trunc("DAY", c.cast("timestamp")).cast("timestamp_ntz")
@@ -387,12 +447,8 @@ def page_lines_for_import(pages: DataFrame, profile: str = "bulk",
                           importable_only: bool = True) -> DataFrame:
     """Flattened lines of the pages, one per line id: the version of the
     latest fetch (then highest page), stamped with that fetch time."""
-    if importable_only:
-        keep = O.importable(P.unwrap_orders(pages)).select("page_id", "order_pos").distinct()
-    flat = P.flatten_lines(pages, profile)
-    if importable_only:
-        flat = flat.join(keep, ["page_id", "order_pos"], "left_semi")
-    flat = flat.join(pages.select("page_id", "fetched_at"), "page_id")
+    orders = P.unwrap_orders(pages)
+    flat = P.flatten_orders(O.importable(orders) if importable_only else orders, profile)
     w = Window.partitionBy("order_item_id").orderBy(F.col("fetched_at").desc(),
                                                     F.col("page_id").desc(),
                                                     F.col("order_pos").desc(),
@@ -417,24 +473,27 @@ def upsert_lines(current: DataFrame, page_lines: DataFrame) -> DataFrame:
     return kept.withColumn("source", F.lit("table")).unionByName(page)
 
 
-def bulk_order_import(spark: SparkSession, data_dir: str, target: str | None = None,
-                      quarantine: str | None = None) -> DataFrame:
+def bulk_order_import(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Import the landed pages into the order-line table: importable orders,
-    bulk profile, upsert by line id. Optionally writes the new table
-    snapshot and the rejected pages."""
+    bulk profile, upsert by line id. Publishes the new table with the rejected
+    pages and a summary."""
     pages = _pages(spark, data_dir)
     current = L.current_lines(read_table(spark, data_dir, "order_lines"))
-    out = upsert_lines(current, page_lines_for_import(pages, "bulk"))
-    if target:
-        write_snapshot(out.drop("source"), target)
-    if quarantine:
-        write_snapshot(P.rejected_pages(pages), quarantine)
+    run = Release(spark, "order-import", target)
+    out = run.table("order_lines", upsert_lines(current, page_lines_for_import(pages, "bulk")))
+    run.table("rejected_pages", P.rejected_pages(pages))
+    run.table("ingest_summary", summarize_ingest(pages))
+    run.publish()
     return out.select(*IMPORT_COLS, "source")
 
 
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What one import over all pages read, wrote and rejected."""
-    pages = _pages(spark, data_dir)
+    """What one import over all pages reads, writes and rejects."""
+    return summarize_ingest(_pages(spark, data_dir))
+
+
+def summarize_ingest(pages: DataFrame) -> DataFrame:
+    """Counts of pages, orders and lines that an import takes or leaves."""
     orders = P.unwrap_orders(pages)
     imp = O.importable(orders)
     items = P.explode_items(imp, ["page_id", "order_pos"])

@@ -10,9 +10,11 @@ from pickyard.functions import keys as K
 from pickyard.functions.locations import map_cell, parse_location
 from pickyard.operators import lines as L
 from pickyard.operators import pallets as PL
-from pickyard.operators.slotting import cluster_slots, top_up_pallets
+from pickyard.operators.merges import merge_rows
+from pickyard.operators.slotting import assign_slots, cluster_slots, top_up_pallets
 from pickyard.sources import inventory_pages as IP
-from pickyard.sources.tables import read_table, write_snapshot
+from pickyard.sources.releases import Release, latest_release
+from pickyard.sources.tables import read_table
 
 
 def _inv_pages(spark, data_dir):
@@ -31,14 +33,23 @@ def inventory_balance_normalize(spark: SparkSession, data_dir: str) -> DataFrame
     return bal.drop("fetched_at")
 
 
+def merge_stock_balances(stored: DataFrame, incoming: DataFrame,
+                         target: str | None = None) -> DataFrame:
+    """Publish the stored balances with incoming ones merged in (see ``merge_rows``)."""
+    run = Release(stored.sparkSession, "stock-balances", target)
+    merged = run.table("stock_balances", merge_rows(stored, incoming, ["item_id", "location"]))
+    run.publish()
+    return merged
+
+
 def inventory_balance_sync(spark: SparkSession, data_dir: str,
                            target: str | None = None) -> DataFrame:
-    """One balance per item and location, the latest report winning; with a
-    target, the whole table is written as one snapshot."""
-    out = IP.merge_balances(IP.normalize_balances(IP.unwrap_records(_inv_pages(spark, data_dir))))
-    if target:
-        write_snapshot(out, target)
-    return out
+    """One balance per item and location, the latest report winning. Balances of the last
+    release under ``target`` that no page reports stay."""
+    incoming = IP.merge_balances(IP.normalize_balances(IP.unwrap_records(_inv_pages(spark, data_dir))))
+    last = latest_release(spark, target) if target else None
+    stored = read_table(spark, last, "stock_balances") if last else incoming.limit(0)
+    return merge_stock_balances(stored, incoming, target).drop("change")
 
 
 def _stock(spark, data_dir):
@@ -93,16 +104,17 @@ def location_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def legacy_pallet_pick_run(spark: SparkSession, data_dir: str,
-                           output_dir: str | None = None) -> DataFrame:
-    """The pallet picker over all current lines; with an output folder it
-    also writes the shortfall, stock-after and heatmap tables."""
-    result, _, _ = _picker(spark, data_dir)
-    if output_dir:
-        base = output_dir.rstrip("/")
-        write_snapshot(PL.shortfalls(result), f"{base}/pallet_shortfall")
-        write_snapshot(PL.stock_after(result), f"{base}/pallet_stock_after")
-        write_snapshot(location_heatmap(spark, data_dir), f"{base}/location_heatmap")
-    return PL.picks(result)
+                           target: str | None = None) -> DataFrame:
+    """The pallet picker over all current lines. Publishes its picks, the
+    shortfalls, the stock after it and the heatmap."""
+    run = Release(spark, "pallet-pick", target)
+    result = run.table("picker_events", _picker(spark, data_dir)[0])
+    picks = run.table("pallet_picks", PL.picks(result))
+    run.table("pallet_shortfall", PL.shortfalls(result))
+    run.table("pallet_stock_after", PL.stock_after(result))
+    run.table("location_heatmap", location_heatmap(spark, data_dir))
+    run.publish()
+    return picks
 
 
 def location_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +179,6 @@ def location_map_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def slot_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """ABC class and row-column slot of every SKU from how many current
     lines pick it."""
-    from pickyard.operators.slotting import assign_slots
     cur = L.current_lines(read_table(spark, data_dir, "order_lines"))
     items = (cur.select(K.sku_n("sku").alias("sku_n")).filter(F.col("sku_n") != "")
                 .groupBy("sku_n").agg(F.count("*").alias("pick_frequency")))

@@ -173,6 +173,12 @@ SKU_PATHS = ["$.itemIdentifier.sku", "$.ItemIdentifier.Sku", "$.sku", "$.SKU"]
 
 
 def flatten_lines(pages: DataFrame, profile: str = "bulk") -> DataFrame:
+    """The order lines on the pages (see ``flatten_orders``)."""
+    lines = flatten_orders(unwrap_orders(pages), profile).drop("fetched_at")
+    return lines if profile == "bulk" else lines.drop("customer_name", "reference_num")
+
+
+def flatten_orders(orders: DataFrame, profile: str = "bulk") -> DataFrame:
     """Flatten order documents into order lines.
 
     Profiles differ in where they look for fields:
@@ -180,28 +186,33 @@ def flatten_lines(pages: DataFrame, profile: str = "bulk") -> DataFrame:
     * ``bulk``: customer under the read-only block; the item id is a copy of
       the SKU; the ship-to address is kept.
     * ``batch``: customer at the top level first; wider line-id and SKU
-      fallbacks; the item id is the identifier's id as text; unit kept.
+      fallbacks; the item id is the identifier's id as text; unit kept,
+      ship-to address not.
     * ``single``: as ``batch``, but the item id is truncated to a whole
       number and 0 or absent give ''.
     """
     o, ro = F.col("o"), F.col("ro")
-    orders = unwrap_orders(pages).withColumn("order_id", F.coalesce(order_id_of(), F.lit(0)))
+    orders = orders.withColumn("order_id", F.coalesce(order_id_of(), F.lit(0)))
     cust_ro_id = [vget(ro, "$.customerIdentifier.id"), vget(ro, "$.CustomerIdentifier.Id")]
     cust_ro_name = [vget(ro, "$.customerIdentifier.name"), vget(ro, "$.CustomerIdentifier.Name")]
     if profile == "bulk":
         cust_id, cust_name = F.coalesce(*cust_ro_id), F.coalesce(*cust_ro_name)
     else:
-        cust_id = F.coalesce(vget(o, "$.customerIdentifier.id"), vget(o, "$.CustomerIdentifier.Id"),
-                             *cust_ro_id)
-        cust_name = F.coalesce(vget(o, "$.customerIdentifier.name"),
-                               vget(o, "$.CustomerIdentifier.Name"), *cust_ro_name)
+        ids = [vget(o, "$.customerIdentifier.id"), vget(o, "$.CustomerIdentifier.Id"), *cust_ro_id]
+        names = [vget(o, "$.customerIdentifier.name"), vget(o, "$.CustomerIdentifier.Name"),
+                 *cust_ro_name]
+        cust_id = F.coalesce(*ids)
+        # The name that stands beside the id; without an id, the first one there is.
+        cust_name = F.coalesce(*(F.when(i.isNotNull(), F.struct(n.alias("name")))
+                                 for i, n in zip(ids, names)),
+                               F.struct(F.coalesce(*names).alias("name")))["name"]
     orders = (orders.withColumn("customer_id", to_int(cust_id))
                     .withColumn("customer_name", cust_name)
                     .withColumn("reference_num", first_of(o, ["$.referenceNum", "$.ReferenceNum"]))
                     .withColumn("ship_to_address",
                                 first_of(o, ["$.shipTo.address1", "$.ShipTo.Address1"])))
-    keep = ["page_id", "order_pos", "order_id", "customer_id", "customer_name", "reference_num",
-            "ship_to_address"]
+    keep = ["page_id", "order_pos", "fetched_at", "order_id", "customer_id", "customer_name",
+            "reference_num", "ship_to_address"]
     items = explode_items(orders, keep)
     it, iro = F.col("it"), F.col("iro")
     if profile == "bulk":
@@ -224,7 +235,7 @@ def flatten_lines(pages: DataFrame, profile: str = "bulk") -> DataFrame:
                   .withColumn("ordered_qty", to_int(qty))
                   .withColumn("customer_name", clean_text("customer_name", LEN_CUSTOMER))
                   .withColumn("reference_num", clean_text("reference_num", LEN_REFERENCE)))
-    base = ["page_id", "order_pos", "item_pos", "order_item_id", "order_id", "customer_id"]
+    base = ["page_id", "order_pos", "fetched_at", "item_pos", "order_item_id", "order_id", "customer_id"]
     if profile == "bulk":
         return lines.select(*base, "customer_name", F.col("sku").alias("item_id"), "sku",
                             "qualifier", "ordered_qty", "reference_num",
@@ -236,6 +247,6 @@ def flatten_lines(pages: DataFrame, profile: str = "bulk") -> DataFrame:
         item_id = F.when(ident.isNull() | (n == 0), F.lit("")).otherwise(n.cast("string"))
     unit_id = to_int(F.coalesce(vget(iro, "$.unitIdentifier.id"), vget(iro, "$.UnitIdentifier.Id")))
     unit_name = F.coalesce(vget(iro, "$.unitIdentifier.name"), vget(iro, "$.UnitIdentifier.Name"))
-    return lines.select(*base, clean_text(item_id, LEN_SKU).alias("item_id"), "sku", "qualifier",
-                        "ordered_qty", unit_id.alias("unit_id"),
-                        clean_text(unit_name, LEN_UNIT).alias("unit_name"))
+    return lines.select(*base, "customer_name", clean_text(item_id, LEN_SKU).alias("item_id"), "sku",
+                        "qualifier", "ordered_qty", unit_id.alias("unit_id"),
+                        clean_text(unit_name, LEN_UNIT).alias("unit_name"), "reference_num")

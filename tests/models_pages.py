@@ -221,9 +221,10 @@ def is_open(r):
         v = r.get(k)
         if v is not None and text(v) != "":
             return text(v).lower() == "open"
-    if r.get("status") is not None:
+    status = r.get("status") if r.get("status") is not None else r.get("Status")
+    if status is not None:
         try:
-            return float(text(r["status"])) == 0
+            return float(text(status)) == 0
         except ValueError:
             return False
     code = r.get("statusId")
@@ -234,7 +235,7 @@ def is_open(r):
     return False
 
 
-def open_versions(pages):
+def order_versions(pages):
     out = []
     for p, i, o in all_orders(pages):
         if not isinstance(o, dict):
@@ -248,12 +249,12 @@ def open_versions(pages):
         wh = next((x for x in [o.get("warehouse"), r.get("warehouseName")] if x is not None), "")
         raw = next((x for x in [o.get("createdAt"), o.get("CreatedAt"), o.get("created"),
                                 r.get("createDate"), r.get("createdDate"), o.get("CreateDate"),
-                                r.get("creationDate")] if x is not None), None)
+                                r.get("creationDate"), r.get("CreationDate")] if x is not None), None)
         created = iso(text(raw)) if raw is not None else None
-        if created is None or num is None or not is_open(r):
+        if num is None:
             continue
         out.append(dict(order_number=text(num), account=text(acct), warehouse=text(wh),
-                        created_at=created, page_id=p["page_id"], fetched_at=p["fetched_at"],
+                        created_at=created, is_open=is_open(r), page_id=p["page_id"], fetched_at=p["fetched_at"],
                         order_pos=i))
     return out
 
@@ -269,7 +270,8 @@ def latest(rows, key):
 
 
 def open_orders(pages):
-    return latest(open_versions(pages), "order_number")
+    return [r for r in latest(order_versions(pages), "order_number")
+            if r["is_open"] and r["created_at"] is not None]
 
 
 def age_ms(created, as_of):

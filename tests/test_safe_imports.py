@@ -8,6 +8,7 @@ from pickyard.operators.lines import select_lines
 from pickyard.plans.ledger_jobs import order_line_report, orders_with_lines
 from pickyard.plans.page_jobs import bulk_order_import
 from pickyard.sources.order_pages import order_page_unwrap, rejected_pages
+from pickyard.sources.releases import latest_release
 from pickyard.sources.workbooks import read_order_csvs
 
 ORDER = '{"readOnly":{"orderId":9007199254740993},"OrderItems":[{"qty":1}]}'
@@ -58,13 +59,14 @@ def test_new_ledger_keeps_its_columns(spark):
 
 
 def test_reports_read_the_imported_table(spark, root, scratch):
-    source, target = f"{root}/sf0.001", f"{scratch}/order_lines.parquet"
-    bulk_order_import(spark, source, target)
-    table = spark.read.parquet(target)
+    source = f"{root}/sf0.001"
+    bulk_order_import(spark, source, scratch)
+    folder = latest_release(spark, scratch).removeprefix("file:")
+    table = spark.read.parquet(f"{folder}/order_lines.parquet")
     stored = spark.read.parquet(f"{source}/order_lines.parquet").columns
     assert set(stored) <= set(table.columns)
     for name in os.listdir(source):
         if name != "order_lines.parquet":
-            os.symlink(f"{source}/{name}", f"{scratch}/{name}")
-    assert order_line_report(spark, scratch).count() > 0
-    assert orders_with_lines(spark, scratch).count() > 0
+            os.symlink(f"{source}/{name}", f"{folder}/{name}")
+    assert order_line_report(spark, folder).count() > 0
+    assert orders_with_lines(spark, folder).count() > 0

@@ -58,16 +58,36 @@ def test_order_import_stream_resumes_after_a_stop(spark, root):
     assert len(complete_batches(spark, f"{work}/state")) == 4
 
 
+def hours(pages):
+    """Open orders per creation hour, counted in one batch."""
+    counted = (O.open_orders(pages).groupBy(F.date_trunc("HOUR", F.col("created_at").cast("timestamp"))
+                                            .cast("timestamp_ntz").alias("w")).count())
+    return sorted(map(tuple, counted.collect()))
+
+
+def streamed(df):
+    return sorted((r.window_start, r.order_count) for r in df.collect())
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_throughput_stream_equals_batch_counts(spark, root, folder):
     data_dir = os.path.join(root, folder)
-    oo = O.open_orders(read_table(spark, data_dir, "order_pages"))
-    want = (oo.groupBy(F.date_trunc("HOUR", F.col("created_at").cast("timestamp"))
-                       .cast("timestamp_ntz").alias("w"))
-              .agg(F.count("*").alias("n")))
-    got = S.throughput_stream(spark, data_dir)
-    assert sorted((r.window_start, r.order_count) for r in got.collect()) == sorted(
-        (r.w, r.n) for r in want.collect())
+    want = hours(read_table(spark, data_dir, "order_pages"))
+    assert streamed(S.throughput_stream(spark, data_dir)) == want
+
+
+def test_throughput_stream_drops_closed_orders_after_a_restart(spark, root):
+    data_dir = os.path.join(root, "sf0.01")
+    pages = pd.read_parquet(os.path.join(data_dir, "order_pages.parquet")).sort_values(
+        ["fetched_at", "page_id"])
+    landing, work = (tempfile.mkdtemp(prefix="pickyard-") for _ in range(2))
+    cuts = [0, len(pages) // 3, len(pages) // 2, len(pages)]
+    for part, (start, end) in enumerate(zip(cuts, cuts[1:])):
+        pages.iloc[start:end].to_parquet(os.path.join(landing, f"{part}.parquet"), index=False)
+        # Each run is a new query that takes up the state of the last one.
+        S.run_throughput_stream(spark, os.path.join(landing, "*.parquet"), work)
+        landed = spark.read.parquet(landing)
+        assert streamed(S.hourly_counts(spark, work)) == hours(landed)
 
 
 def test_allocation_stream_never_overdraws(spark, root):
