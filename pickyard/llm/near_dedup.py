@@ -9,25 +9,29 @@ Jaccard similarity.
 
 1. Documents with equal sets collapse to one representative.
 2. Bands of registers put similar sets into common buckets.
-3. Every bucket member is compared with the bucket's smallest member, and after
-   that with the members that are still in another group. A large group of
-   near copies thus costs a few comparisons per copy, not one per pair, and no
-   candidate pair between two groups stays untested.
-4. Pairs pass if the joint likelihood of their registers allows the threshold,
-   and are then confirmed on the full shingle sets.
+3. Every bucket member is compared with the bucket's smallest member. Pairs pass
+   if the joint likelihood of their registers allows the threshold, and are then
+   confirmed on the full shingle sets.
+4. Buckets whose members are still in several groups are compared once more, in
+   cells of bounded size. A cell counts the common shingles of all its members as
+   one matrix product and returns only links that join two groups. So no candidate
+   pair between two groups stays untested, and no list of pairs is made.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickyard.llm.common import (folded_words, join_counted, list_column, map_batches, mixed, prepare,
                                  shingle_hashes, type_of, values_of)
+from pickyard.llm.vector_dedup import spanning, whole_cells
 from pickyard.operators.groups import connected_components
 
 REGISTERS = 128
@@ -39,6 +43,10 @@ MISS = 1e-4
 #: (over five standard errors).
 MARGIN = 0.2
 
+#: Members that a cell takes of each of its two chunks, and shingles that it counts at once.
+MEMBERS, BLOCK = 256, 4096
+CELL = ["bucket", "low", "high"]
+
 _SALTS = np.random.default_rng(11).integers(1, 2**63, (2, REGISTERS), dtype=np.uint64)
 
 
@@ -149,6 +157,55 @@ def confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, threshold: float)
     return both.filter(common / union >= threshold).select("a", "b").distinct()
 
 
+def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of the sets share."""
+    owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, columns, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = counts > 1
+    numbers = np.cumsum(shared) - 1
+    owners, columns = owners[shared[columns]], numbers[columns[shared[columns]]]
+    order = np.argsort(columns, kind="stable")
+    owners, columns = owners[order], columns[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)  # exact up to 16 million
+    for start in range(0, int(shared.sum()), BLOCK):
+        part = slice(*np.searchsorted(columns, [start, start + BLOCK]))
+        held = np.zeros((len(sets), BLOCK), np.float32)
+        held[owners[part], columns[part] - start] = 1
+        common += held @ held.T
+    return common
+
+
+def joining_links(named: DataFrame, docs: DataFrame, shingle: int, threshold: float) -> DataFrame:
+    """Links ``(a, b)`` between members ``rep`` of a ``bucket`` that are in different
+    groups ``own``; as many as it takes to join the groups."""
+    split = (named.groupBy("bucket").agg(F.min("own").alias("first"), F.max("own").alias("last"),
+                                         F.count("*").alias("n"))
+                  .filter("first < last")
+                  .select("bucket", F.ceil(F.col("n") / MEMBERS).cast("int").alias("chunks")))
+    members = named.join(split, "bucket").withColumn("chunk", F.pmod(F.xxhash64("rep"), "chunks").cast("int"))
+    cells = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).select(
+        "rep", "own", "bucket", F.least("chunk", "other").alias("low"),
+        F.greatest("chunk", "other").alias("high")).checkpoint()
+    sets = shingle_sets(docs.join(cells.select(F.col("rep").alias("doc_id")).distinct(), "doc_id",
+                                  "left_semi"), shingle)
+    placed = (cells.join(sets.withColumnRenamed("doc_id", "rep"), "rep")
+                   .repartition(*CELL).sortWithinPartitions(*CELL))
+
+    def link(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows, found in whole_cells(batches, CELL):
+            for cell in found:
+                part = rows[cell]
+                sizes = part["shingles"].map(len).to_numpy()
+                common = common_shingles(part["shingles"].to_list())
+                near = common / (sizes[:, None] + sizes - common) >= threshold
+                group, names = pd.factorize(part["own"])
+                i, j = np.nonzero(np.triu(near & (group[:, None] != group), 1))
+                ties = spanning(group[i], group[j])
+                yield pd.DataFrame({"a": names[[a for a, _ in ties]], "b": names[[b for _, b in ties]]})
+    kind = type_of(named, "rep")
+    return placed.mapInPandas(link, f"a {kind}, b {kind}")
+
+
 def ordered(a: str, b: str) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
@@ -195,15 +252,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     named = (shared.join(labels.select(F.col("node").alias("rep"), F.col("label").alias("own")),
                          "rep", "left")
-                   .join(labels.select(F.col("node").alias("leader"), F.col("label").alias("led")),
-                         "leader", "left")
-                   .select("bucket", "rep", "leader", F.coalesce("own", "rep").alias("own"),
-                           F.coalesce("led", "leader").alias("led"))).checkpoint()
-    apart = named.filter("own <> led").select("bucket", F.col("rep").alias("other"),
-                                              F.col("own").alias("other_group"))
-    across = (named.filter("rep <> leader").join(apart, "bucket")
-                   .filter("own <> other_group").select(*ordered("rep", "other")))
-    more = linked(across)
+                   .select("bucket", "rep", F.coalesce("own", "rep").alias("own"))).checkpoint()
+    more = joining_links(named, docs, shingle, threshold).checkpoint()
     if not more.isEmpty():
         labels = grouped(edges.unionByName(more))
 

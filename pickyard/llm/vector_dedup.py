@@ -254,7 +254,8 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
                                                F.lit(True))))
 
 
-def whole_cells(batches: Iterable[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[slice]]]:
+def whole_cells(batches: Iterable[pd.DataFrame], columns: list[str] = CELL
+                ) -> Iterator[tuple[pd.DataFrame, list[slice]]]:
     """Sorted rows with the places of their cells. The last cell of a batch
     may go on in the next one and waits for it."""
     rest = None
@@ -263,7 +264,7 @@ def whole_cells(batches: Iterable[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame,
             [rest, batch], ignore_index=True)
         if rows is None or rows.empty:
             continue
-        keys = rows[CELL].to_numpy()
+        keys = rows[columns].to_numpy()
         starts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist()]
         ends = [*starts[1:], len(rows)]
         whole = len(starts) - (batch is not None)
