@@ -178,10 +178,11 @@ def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
 def joining_links(named: DataFrame, docs: DataFrame, shingle: int, threshold: float) -> DataFrame:
     """Links ``(a, b)`` between members ``rep`` of a ``bucket`` that are in different
     groups ``own``; as many as it takes to join the groups."""
-    split = (named.groupBy("bucket").agg(F.min("own").alias("first"), F.max("own").alias("last"),
-                                         F.count("*").alias("n"))
-                  .filter("first < last")
-                  .select("bucket", F.ceil(F.col("n") / MEMBERS).cast("int").alias("chunks")))
+    split = (named.groupBy("bucket").agg(
+        F.min("own").alias("first"), F.max("own").alias("last"), F.count("*").alias("n"),
+        F.bit_xor(F.xxhash64("rep")).alias("members")).filter("first < last")
+        .groupBy("members", "n").agg(F.min("bucket").alias("bucket"))  # equal buckets need one look
+        .select("bucket", F.ceil(F.col("n") / MEMBERS).cast("int").alias("chunks")))
     members = named.join(split, "bucket").withColumn("chunk", F.pmod(F.xxhash64("rep"), "chunks").cast("int"))
     cells = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).select(
         "rep", "own", "bucket", F.least("chunk", "other").alias("low"),
