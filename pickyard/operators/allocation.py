@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pickyard.functions import keys as K
 from pickyard.operators.groups import anchor_labels, key_nodes, with_group
 from pickyard.operators.matching import with_tier_keys
+from pickyard.operators.running import running_total
 from pickyard.session import ensure_checkpoint_dir, ship_library, shuffle_partitions
 
 PICK_SCHEMA_TIERED = ("order_item_id bigint, receive_item_id bigint, qty bigint, "
@@ -35,7 +36,8 @@ PICK_SCHEMA_SEQUENCE = ("order_item_id bigint, receive_item_id bigint, qty bigin
 
 LOT, LINE = 0, 1
 
-#: Lines of one group that a task takes where lines don't compete.
+#: Lines of one group that a task takes where lines don't compete. From this many equal
+#: lines on, those that can't get stock are left out before the groups form.
 LINES_PER_TASK = 20_000
 
 
@@ -73,6 +75,30 @@ def _grouped(lines_k: DataFrame, lots_k: DataFrame, line_cols: list[str], lot_co
             with_group(lt, labels, "lot", "receive_item_id"))
 
 
+def _with_chance(lines: DataFrame, lots: DataFrame, cols: list[str], line_qty: str,
+                 lot_qty: str) -> DataFrame:
+    """The lines without those that can't get stock any more.
+
+    Lines with equal keys can use the same lots. Once earlier ones among them want as much
+    as all lots that share a key with them hold, those lots are gone. So a hot key sends no
+    more lines to its group's task than its stock can serve."""
+    equal = F.md5(F.to_json(F.struct(*cols)))
+    crowds = (lines.filter("anchor is not null").groupBy(equal.alias("equal"))
+                   .agg(F.count("*").alias("n"), F.first("nodes").alias("nodes"))
+                   .filter(F.col("n") > LINES_PER_TASK)).checkpoint()
+    if crowds.isEmpty():
+        return lines
+    stock = (lots.select(F.explode("nodes").alias("node"), lot_qty).groupBy("node")
+                 .agg(F.sum(lot_qty).alias("stock")))
+    reach = (crowds.select("equal", F.explode("nodes").alias("node")).join(stock, "node", "left")
+                   .groupBy("equal").agg(F.coalesce(F.sum("stock"), F.lit(0)).alias("reach"))).checkpoint()
+    marked = lines.withColumn("equal", equal)
+    crowded = running_total(marked.join(reach, "equal"), [F.asc("order_item_id")], F.col(line_qty),
+                            "wanted", by=("equal",))
+    return marked.join(reach, "equal", "left_anti").select(*lines.columns).unionByName(
+        crowded.filter("wanted < reach").select(*lines.columns))
+
+
 def _none(v):
     if v is None:
         return None
@@ -204,7 +230,8 @@ def tiered_with_groups(lines: DataFrame, lots: DataFrame, remaining_col: str = "
     ln, lt = _grouped(keyed(lines, open_col), keyed(lots, remaining_col),
                       ["order_item_id", open_col, *TIER_COLS],
                       ["receive_item_id", remaining_col, *TIER_COLS])
-    stream = _stream(ln, lt, TIER_COLS, open_col, remaining_col)
+    stream = _stream(_with_chance(ln, lt, TIER_COLS, open_col, remaining_col), lt, TIER_COLS, open_col,
+                     remaining_col)
     return stream.mapInPandas(tiered_kernel, PICK_SCHEMA_TIERED), ln, lt
 
 
@@ -526,6 +553,8 @@ def _allocate_sequence(lines: DataFrame, lots: DataFrame, exact: bool, open_col:
                       ["order_item_id", open_col, *cols], ["receive_item_id", available_col, *cols])
     if offers is not None:
         ln, lt = _spread_lines(ln, lt)
+    else:
+        ln = _with_chance(ln, lt, cols, open_col, available_col)
     stream = _stream(ln, lt, cols, open_col, available_col)
     return stream.mapInPandas(_sequence_kernel(exact, offers), PICK_SCHEMA_SEQUENCE)
 

@@ -2,20 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
-
 
-def global_rank(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
-    """0-based position of every row in ``order``, computed without a
-    single-partition window: the sort range-partitions the rows and
-    ``zipWithIndex`` numbers them partition by partition from the per-
-    partition counts."""
-    ordered = df.orderBy(*order)
-    schema = StructType(ordered.schema.fields + [StructField(name, LongType(), False)])
-    indexed = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1]))
-    return df.sparkSession.createDataFrame(indexed, schema)
+from pickyard.operators.running import global_rank
 
 
 def abc_class(freq) -> "F.Column":
@@ -44,42 +37,51 @@ TOP_UP_SCHEMA = ("incoming_id bigint, item string, quantity bigint, pallet_no bi
                  "location string, space_left bigint")
 
 
-def _top_up_kernel(batches):
-    """Per item: pallets first (in pallet order), then incoming quantities in
-    order; each takes the first pallet with strictly more room than it
-    needs, and that pallet's room shrinks."""
-    import pandas as pd
-    item = None
-    pallets: list[list] = []
-    for pdf in batches:
-        out = {"incoming_id": [], "item": [], "quantity": [], "pallet_no": [], "location": [],
-               "space_left": []}
-        cols = [pdf[c].tolist() for c in ["item", "kind", "ord", "qty", "location"]]
-        for it, kind, ordv, qty, loc in zip(*cols):
-            if it != item:
-                item, pallets = it, []
+class Room:
+    """Free space of an item's pallets in order, as a tree of maxima."""
+
+    def __init__(self, space: list[int]) -> None:
+        self.width = 1 << max(len(space) - 1, 0).bit_length()
+        self.most = [0] * self.width + space + [0] * (self.width - len(space))
+        for node in range(self.width - 1, 0, -1):
+            self.most[node] = max(self.most[2 * node], self.most[2 * node + 1])
+
+    def take(self, quantity: int) -> int | None:
+        """Use the first pallet with more room than ``quantity``; its place, or None."""
+        if self.most[1] <= quantity:
+            return None
+        node = 1
+        while node < self.width:
+            node *= 2
+            node += self.most[node] <= quantity
+        place = node - self.width
+        self.most[node] -= quantity
+        while node > 1:
+            node //= 2
+            self.most[node] = max(self.most[2 * node], self.most[2 * node + 1])
+        return place
+
+
+def _top_up_kernel(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Per item: pallets first (in pallet order), then incoming quantities in order."""
+    item, pallets, room = None, [], None
+    for rows in batches:
+        out = []
+        columns = [rows[c].tolist() for c in ("item", "kind", "ord", "qty", "location")]
+        for of, kind, number, quantity, location in zip(*columns):
+            if of != item:
+                item, pallets, room = of, [], None
             if kind == 0:
-                pallets.append([int(ordv), int(qty), loc])
+                pallets.append((int(number), location, int(quantity)))
                 continue
-            chosen = None
-            for p in pallets:
-                if p[1] > qty:
-                    p[1] -= qty
-                    chosen = p
-                    break
-            out["incoming_id"].append(int(ordv))
-            out["item"].append(it)
-            out["quantity"].append(int(qty))
-            out["pallet_no"].append(chosen[0] if chosen else None)
-            out["location"].append(chosen[2] if chosen else None)
-            out["space_left"].append(chosen[1] if chosen else None)
-        yield pd.DataFrame({
-            "incoming_id": pd.array(out["incoming_id"], dtype="Int64"),
-            "item": pd.array(out["item"], dtype="string"),
-            "quantity": pd.array(out["quantity"], dtype="Int64"),
-            "pallet_no": pd.array(out["pallet_no"], dtype="Int64"),
-            "location": pd.array(out["location"], dtype="string"),
-            "space_left": pd.array(out["space_left"], dtype="Int64")})
+            room = room or Room([space for *_, space in pallets] or [0])
+            place = room.take(int(quantity))
+            chosen = (None,) * 3 if place is None else (*pallets[place][:2], room.most[room.width + place])
+            out.append((int(number), of, int(quantity), *chosen))
+        names = ["incoming_id", "item", "quantity", "pallet_no", "location", "space_left"]
+        found = pd.DataFrame(out, columns=names)
+        yield found.astype({c: "Int64" for c in ("incoming_id", "quantity", "pallet_no", "space_left")}
+                           | {"item": "string", "location": "string"})
 
 
 def top_up_pallets(incoming: DataFrame, pallets: DataFrame) -> DataFrame:
@@ -108,14 +110,17 @@ def cluster_slots(items: DataFrame, batch_col: str = "batch_id") -> DataFrame:
     next item's slot when the two share category or destination. Each item
     looks only at its successor's original slot. The successor is found by
     one global sort and an equi-join on position + 1, so a batch holding a
-    large share of all items is still spread over many tasks."""
-    ranked = global_rank(items, [F.asc(batch_col), F.asc("destination_id"), F.asc("item")], "_pos")
+    large share of all items is still spread over many tasks. Categories are
+    compared without case and surrounding spaces."""
+    keys = [c for c in ("batch_item_id",) if c in items.columns]  # an item may repeat in a batch
+    ranked = global_rank(items, [*map(F.asc, (batch_col, "destination_id", "item", *keys))], "_pos")
+    category = F.lower(F.trim("category"))
     nxt = ranked.select((F.col("_pos") - 1).alias("_pos"), F.col(batch_col).alias("_n_batch"),
-                        F.col("slot").alias("_n_slot"), F.col("category").alias("_n_cat"),
+                        F.col("slot").alias("_n_slot"), category.alias("_n_cat"),
                         F.col("destination_id").alias("_n_dest"))
     j = ranked.join(nxt, "_pos", "left")
     same = (F.col("_n_batch") == F.col(batch_col)) & (
-        (F.col("_n_cat") == F.col("category")) | (F.col("_n_dest") == F.col("destination_id")))
+        (F.col("_n_cat") == category) | (F.col("_n_dest") == F.col("destination_id")))
     return (j.withColumn("clustered_slot",
                          F.when(F.coalesce(same, F.lit(False)), F.col("_n_slot"))
                           .otherwise(F.col("slot")))

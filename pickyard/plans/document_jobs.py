@@ -98,6 +98,25 @@ def allocation_push_outbox(spark: SparkSession, data_dir: str,
     return out
 
 
+def push_retry_outbox(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Fresh messages, from the current ledger, for orders whose push failed and has not
+    got through since. Publishes those with allocations as an outbox."""
+    log = _t(spark, data_dir, "push_log")
+    last = log.groupBy("order_id").agg(F.max_by("status", "attempt").alias("last_status"))
+    failed = (PY.push_outcomes(log).filter("outcome = 'failed'").join(last, "order_id")
+              .filter("last_status not between 200 and 299")
+              .select("order_id", "failed_status", "attempts"))
+    cur = L.current_lines(_t(spark, data_dir, "order_lines"))
+    picks = ledger.suggestions_for_lines(_t(spark, data_dir, "suggestions"), cur)
+    run = Release(spark, "push-retry", target)
+    out = run.table("retries", failed.join(
+        PY.allocation_messages(failed.select("order_id"), picks), "order_id").select(
+        "order_id", "failed_status", "attempts", "body", "entry_count", "has_allocations"))
+    run.messages("outbox", out.filter("has_allocations").select("order_id", "body"))
+    run.publish()
+    return out
+
+
 def nested_allocation_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order, the ledger's picks nested under their lines."""
     cur = L.current_lines(_t(spark, data_dir, "order_lines"))

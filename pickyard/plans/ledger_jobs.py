@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pickyard.functions import keys as K
 from pickyard.operators import ledger, lines as L
-from pickyard.operators.slotting import global_rank
+from pickyard.operators.running import global_rank
 from pickyard.sources.tables import read_table
 
 CURRENT_LINES_CTE = """

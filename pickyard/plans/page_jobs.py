@@ -15,6 +15,7 @@ from pickyard.functions.keys import to_int
 from pickyard.operators import lines as L
 from pickyard.operators import orders as O
 from pickyard.operators.merges import merge_rows
+from pickyard.operators.running import global_rank
 from pickyard.sources import order_pages as P
 from pickyard.sources.releases import Release, latest_release
 from pickyard.sources.tables import has_files, read_table
@@ -356,9 +357,9 @@ def open_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def newest_orders(orders: DataFrame) -> DataFrame:
     """Those of the last 7 days among open orders, newest first, with age text."""
     oo = O.with_age_text(O.created_within(orders, "7d", AS_OF), AS_OF)
-    w = Window.orderBy(F.col("created_at").desc(), F.col("order_number"))
-    return oo.select(
-        F.row_number().over(w).cast("bigint").alias("row_no"), "order_number", "account",
+    ranked = global_rank(oo, [F.desc("created_at"), F.asc("order_number")])
+    return ranked.select(
+        (F.col("rank") + 1).alias("row_no"), "order_number", "account",
         "warehouse",
         F.date_format(F.col("created_at"), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("created_at"),
         "age_text")

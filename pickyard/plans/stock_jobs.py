@@ -12,6 +12,7 @@ from pickyard.operators import lines as L
 from pickyard.operators import pallets as PL
 from pickyard.operators.merges import merge_rows
 from pickyard.operators.slotting import assign_slots, cluster_slots, top_up_pallets
+from pickyard.session import ensure_checkpoint_dir
 from pickyard.sources import inventory_pages as IP
 from pickyard.sources.releases import Release, latest_release
 from pickyard.sources.tables import read_table
@@ -117,6 +118,25 @@ def legacy_pallet_pick_run(spark: SparkSession, data_dir: str,
     return picks
 
 
+def consolidation_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For SKUs whose lines stayed short for want of a full pallet: how many full pallets
+    their partial ones could be merged into."""
+    result, stock, _ = _picker(spark, data_dir)
+    ensure_checkpoint_dir(spark)
+    result = result.filter("kind <> 'pick'").checkpoint()
+    short = (PL.shortfalls(result).filter("reason = 'NO_FULL_PALLET'").groupBy("sku")
+             .agg(F.count("*").alias("short_lines"), F.sum("short_qty").alias("short_qty")))
+    full = stock.groupBy("sku").agg(F.max("on_hand").alias("full_pallet"))
+    partial = (PL.stock_after(result).join(full, "sku")
+               .filter("on_hand_after > 0 and on_hand_after < full_pallet").groupBy("sku")
+               .agg(F.count("*").alias("partial_locations"), F.sum("on_hand_after").alias("partial_qty")))
+    return (short.join(full, "sku").join(partial, "sku", "left")
+                 .fillna(0, ["partial_locations", "partial_qty"])
+                 .select("sku", "short_lines", "short_qty", "full_pallet", "partial_locations",
+                         "partial_qty", F.floor(F.col("partial_qty") / F.col("full_pallet"))
+                         .alias("full_pallets")))
+
+
 def location_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick priority per location: 1 where a full pallet was picked, 2
     where only partial picks were made, 9999 elsewhere."""
@@ -257,7 +277,7 @@ def pallet_top_up(spark: SparkSession, data_dir: str) -> DataFrame:
                .select(F.col("pallet_id").alias("pallet_no"), "remaining_space",
                        F.col("item_id").cast("string").alias("item"),
                        F.col("location_name").alias("location")))
-    return top_up_pallets(incoming.filter("item is not null"), pallets.filter("item is not null"))
+    return top_up_pallets(incoming, pallets.filter("item is not null"))
 
 
 def slot_clustering(spark: SparkSession, data_dir: str) -> DataFrame:

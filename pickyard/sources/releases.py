@@ -27,11 +27,12 @@ class Release:
         target = target or f"{ensure_checkpoint_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
         self.folder = f"{target.rstrip('/')}/{PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
-    def table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store a table and return it as stored, so nothing is computed again."""
+    def table(self, name: str, rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+        """Store a table, in folders per value of the columns ``by``, and return it as
+        stored, so nothing is computed again."""
         path = f"{self.folder}/{name}.parquet"
-        rows.write.mode("errorifexists").parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        rows.write.mode("errorifexists").partitionBy(*by).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
     def messages(self, name: str, rows: DataFrame) -> None:
         """Store one JSON message per row."""

@@ -2,14 +2,14 @@
 
 * Order import: landed order pages, imported micro-batch by micro-batch.
   The winning version of a line (latest fetch, then highest page) does not
-  depend on arrival order, so each batch merges its page lines into the
-  running state with the same rule and the result equals the batch import.
+  depend on arrival order, so each batch only appends its lines, and readers
+  resolve them with the same rule as the batch import.
 * Throughput: open orders per creation hour. Keyed state holds the latest version
   of each order, so one that closes leaves its hour. Pages may land up to 96 hours
   after their fetch; closed orders leave the state then.
 * Allocation: each batch of arriving order lines is allocated by tiers
   against the stock that existing suggestions and earlier batches left; its
-  picks are appended to the ledger.
+  picks are appended to the ledger, and what they take to running balances.
 
 Progress lives in the query checkpoint; outputs are batch-keyed snapshots
 (:mod:`pickyard.streaming.ledger_store`), so a restart resumes after the
@@ -34,7 +34,7 @@ from pickyard.plans.page_jobs import IMPORT_COLS, page_lines_for_import, upsert_
 from pickyard.session import ensure_checkpoint_dir
 from pickyard.sources import order_pages as P
 from pickyard.sources.tables import read_table
-from pickyard.streaming.ledger_store import read_batches, read_latest_batch, write_batch
+from pickyard.streaming.ledger_store import BatchLog, complete_batches, read_batches, write_batch
 
 LATENESS = "96 hours"
 
@@ -70,22 +70,19 @@ def _best_versions(df: DataFrame) -> DataFrame:
     return df.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
 
 
+def line_log(spark: SparkSession, state_root: str) -> BatchLog:
+    """The versions of all imported lines, of which the latest ones are current."""
+    return BatchLog(spark, state_root, _STATE_SCHEMA, _best_versions)
+
+
 def import_pages_batch(pages: DataFrame, batch_id: int, state_root: str,
                        quarantine_root: str) -> None:
-    """Merge one batch of pages into the page-line state and quarantine the
-    pages that are not JSON."""
-    spark = pages.sparkSession
+    """Append the lines of one batch of pages, and quarantine the pages that are
+    not JSON."""
     write_batch(P.rejected_pages(pages), quarantine_root, batch_id)
     new = page_lines_for_import(pages, "bulk").select(
         *[F.col(f.name).cast(f.dataType) for f in _STATE_SCHEMA.fields])
-    # Each state snapshot holds every line merged so far.
-    previous = read_latest_batch(spark, state_root, _STATE_SCHEMA, before=batch_id)
-    merged = _best_versions(previous.unionByName(new))
-    write_batch(merged, state_root, batch_id)
-
-
-def latest_state(spark: SparkSession, state_root: str) -> DataFrame:
-    return read_latest_batch(spark, state_root, _STATE_SCHEMA)
+    line_log(pages.sparkSession, state_root).append(new, batch_id)
 
 
 def run_order_import_stream(spark: SparkSession, pages_source: str, work_dir: str,
@@ -104,7 +101,7 @@ def run_order_import_stream(spark: SparkSession, pages_source: str, work_dir: st
 def imported_lines(spark: SparkSession, order_lines: DataFrame, work_dir: str) -> DataFrame:
     """The order-line table after the streamed import: page lines replace
     the stored current line of the same id."""
-    page = latest_state(spark, f"{work_dir}/state")
+    page = line_log(spark, f"{work_dir}/state").current()
     return upsert_lines(L.current_lines(order_lines).select(*IMPORT_COLS), page)
 
 
@@ -195,25 +192,41 @@ _PICK_SCHEMA = StructType([StructField("order_item_id", LongType()),
                            StructField("batch_id", LongType())])
 
 
-def allocate_lines_batch(lines: DataFrame, batch_id: int, lots: DataFrame,
-                         suggestions: DataFrame, picks_root: str) -> None:
-    """Allocate one batch of arriving lines: each line's open quantity is
-    its ordered quantity less what the ledger (existing suggestions and the
-    picks of earlier batches) gives it; lots start from available less every
-    ledger pick."""
+def taken(picks: DataFrame) -> DataFrame:
+    """What picks take from each lot and give to each line: ``side``, ``id`` and ``qty``."""
+    sides = F.explode(F.array(
+        F.struct(F.lit("line").alias("side"), F.col("order_item_id").alias("id")),
+        F.struct(F.lit("lot").alias("side"), F.col("receive_item_id").alias("id"))))
+    return total_balances(picks.select(sides.alias("s"), "qty").select("s.side", "s.id", "qty"))
+
+
+def total_balances(balances: DataFrame) -> DataFrame:
+    return balances.groupBy("side", "id").agg(F.sum("qty").alias("qty"))
+
+
+def balance_log(spark: SparkSession, work_dir: str) -> BatchLog:
+    return BatchLog(spark, f"{work_dir}/balances", "side string, id long, qty long", total_balances)
+
+
+def allocate_lines_batch(lines: DataFrame, batch_id: int, lots: DataFrame, work_dir: str) -> None:
+    """Allocate one batch of arriving lines: each line's open quantity is its
+    ordered quantity less what it has got so far; lots start from available less
+    what has been taken from them."""
     spark = lines.sparkSession
-    earlier = read_batches(spark, picks_root, _PICK_SCHEMA, before=batch_id)
-    book = suggestions.select("order_item_id", "receive_item_id", "qty").unionByName(
-        earlier.select("order_item_id", "receive_item_id", "qty"))
-    arriving = L.current_lines(lines)
-    status = ledger.line_status(arriving, book).filter(F.col("remaining_qty") > 0)
+    balances = balance_log(spark, work_dir)
+    book = balances.current(before=batch_id).checkpoint()
+    got = book.filter("side = 'line'").withColumnRenamed("id", "order_item_id")
+    used = book.filter("side = 'lot'").withColumnRenamed("id", "receive_item_id")
+    status = ledger.line_status(L.current_lines(lines), got).filter(F.col("remaining_qty") > 0)
     stock = ledger.lot_remaining(lots.withColumn("available_qty",
-                                                 F.coalesce("available_qty", F.lit(0))), book)
+                                                 F.coalesce("available_qty", F.lit(0))), used)
     picks = A.allocate_tiered(status, stock, open_col="remaining_qty")
     write_batch(picks.select("order_item_id", "receive_item_id", "qty",
                              F.col("tier").cast("bigint"), F.col("line_pick").cast("bigint"),
                              F.lit(batch_id).cast("bigint").alias("batch_id")),
-                picks_root, batch_id)
+                f"{work_dir}/picks", batch_id)
+    stored = spark.read.schema(_PICK_SCHEMA).parquet(complete_batches(spark, f"{work_dir}/picks")[batch_id])
+    balances.append(taken(stored), batch_id)
 
 
 def run_allocation_stream(spark: SparkSession, lines_source: str, lots: DataFrame,
@@ -224,10 +237,10 @@ def run_allocation_stream(spark: SparkSession, lines_source: str, lots: DataFram
     reader = spark.readStream.schema(schema)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    picks_root = f"{work_dir}/picks"
+    ensure_checkpoint_dir(spark)
+    balance_log(spark, work_dir).open_with(taken(suggestions))
     query = (reader.parquet(lines_source).writeStream
-             .foreachBatch(lambda df, bid: allocate_lines_batch(df, bid, lots, suggestions,
-                                                                picks_root))
+             .foreachBatch(lambda df, bid: allocate_lines_batch(df, bid, lots, work_dir))
              .option("checkpointLocation", f"{work_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination(timeout_s)

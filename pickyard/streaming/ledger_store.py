@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,11 +55,32 @@ def read_batches(spark: SparkSession, root: str, schema, before: int | None = No
     return spark.read.schema(schema).parquet(*paths)
 
 
-def read_latest_batch(spark: SparkSession, root: str, schema,
-                      before: int | None = None) -> DataFrame:
-    """The newest complete batch output (below ``before`` when given)."""
-    done = complete_batches(spark, root)
-    ids = [b for b in done if before is None or b < before]
-    if not ids:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(done[max(ids)])
+class BatchLog:
+    """A table that batches append to. ``merge`` turns all rows into the current ones when
+    they are read; every so many batches its result becomes the new base, so readers never
+    go back further."""
+
+    def __init__(self, spark: SparkSession, root: str, schema,
+                 merge: Callable[[DataFrame], DataFrame], every: int = 32) -> None:
+        self.spark, self.root, self.schema, self.merge, self.every = spark, root, schema, merge, every
+
+    def open_with(self, rows: DataFrame) -> None:
+        """Store what is there before the first batch, unless that has been done."""
+        write_batch(rows, f"{self.root}/base", 0)
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        write_batch(rows, self.root, batch_id)
+        if (batch_id + 1) % self.every == 0:
+            write_batch(self.current(before=batch_id + 1), f"{self.root}/base", batch_id + 1)
+
+    def current(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those before a batch."""
+        bases = {n: path for n, path in complete_batches(self.spark, f"{self.root}/base").items()
+                 if before is None or n <= before}
+        start = max(bases, default=0)
+        paths = [path for n, path in complete_batches(self.spark, self.root).items()
+                 if n >= start and (before is None or n < before)]
+        paths += [bases[start]] if bases else []
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.merge(self.spark.read.schema(self.schema).parquet(*paths))

@@ -7,8 +7,10 @@ the Spark result splits back into per-case results."""
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from pickyard.operators import allocation as A
+from pickyard.operators.running import global_rank, running_total
 from tests import models
 
 QUALS = ["", None, "LOT-B", " lot-b", "RED"]
@@ -90,3 +92,37 @@ def test_sequence_random_cases(spark, seed, exact):
         fn = A.allocate_exact if exact else A.allocate_by_sequence
         got = sorted(tuple(r) for r in fn(ldf, mdf).collect())
         assert got == want
+
+
+def test_hot_lines_without_a_chance_change_no_pick(spark, monkeypatch):
+    """Equal lines that want more than there is, some of which are left out early."""
+    monkeypatch.setattr(A, "LINES_PER_TASK", 3)
+    lines, lots = make_cases(5, 15)
+    lines = [(1000 * copy + n, *line[1:]) for n, line in enumerate(lines) for copy in range(1, 6)]
+    want = models.tiered([(l[0], l[2], l[1], l[3], l[4]) for l in lines],
+                         [(m[0], m[2], m[1], m[3], m[4]) for m in lots])
+    ldf, mdf = frames(spark, lines, lots)
+    got = A.allocate_tiered(ldf, mdf.withColumnRenamed("available_qty", "remaining_qty"))
+    assert sorted(map(tuple, got.collect())) == sorted(want)
+    for exact, allocate in ((False, A.allocate_by_sequence), (True, A.allocate_exact)):
+        want = models.sequence([(l[0], l[2], l[1], l[3], l[4]) for l in lines],
+                               [(m[0], m[2], m[1], m[3], m[4], m[5], m[6]) for m in lots], exact=exact)
+        assert sorted(map(tuple, allocate(ldf, mdf).collect())) == sorted(want)
+
+
+def test_running_totals_and_positions(spark):
+    rng = random.Random(6)
+    rows = [(n, rng.choice("aaaab"), rng.randint(0, 9)) for n in range(500)]
+    frame = spark.createDataFrame(rng.sample(rows, len(rows)), "n long, k string, v long")
+    total, want = {}, {}
+    for n, k, v in reversed(rows):
+        want[n] = total.get(k, 0)
+        total[k] = want[n] + v
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = running_total(frame, [F.desc("n")], F.col("v"), "before", by=("k",)).collect()
+        ranks = global_rank(frame, [F.asc("n")]).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert {r["n"]: r["before"] for r in got} == want
+    assert len(ranks) == len(rows) and all(r["rank"] == r["n"] for r in ranks)

@@ -9,7 +9,7 @@ from pickyard.operators import orders as O
 from pickyard.plans import page_jobs
 from pickyard.sources.tables import read_table
 from pickyard.streaming import jobs as S
-from pickyard.streaming.ledger_store import complete_batches
+from pickyard.streaming.ledger_store import BatchLog, complete_batches
 
 
 def rows(df):
@@ -102,3 +102,33 @@ def test_allocation_stream_never_overdraws(spark, root):
                          - F.coalesce("s", F.lit(0))))
     assert check.count() == 0
     assert picks.count() > 0
+
+
+def test_later_batches_see_what_earlier_ones_took(spark, root):
+    data_dir = os.path.join(root, "sf0.001")
+    lines = pd.read_parquet(os.path.join(data_dir, "order_lines.parquet")).drop_duplicates("order_item_id")
+    landing, work = (tempfile.mkdtemp(prefix="pickyard-") for _ in range(2))
+    lots, sugg = (read_table(spark, data_dir, t) for t in ("inventory_lots", "suggestions"))
+    for part in range(2):
+        lines.iloc[part::2].to_parquet(os.path.join(landing, f"{part}.parquet"), index=False)
+        S.run_allocation_stream(spark, f"{landing}/*.parquet", lots, sugg, work)
+    picks = S.appended_picks(spark, work)
+    assert sorted(r[0] for r in picks.select("batch_id").distinct().collect()) == [0, 1]
+    book = picks.select("order_item_id", "receive_item_id", "qty").unionByName(
+        sugg.select("order_item_id", "receive_item_id", "qty"))
+    assert rows(S.balance_log(spark, work).current()) == rows(S.taken(book))
+    over = picks.select("receive_item_id").distinct().join(
+        S.taken(book).filter("side = 'lot'").withColumnRenamed("id", "receive_item_id"), "receive_item_id")
+    assert over.join(lots, "receive_item_id").filter("qty > coalesce(available_qty, 0)").count() == 0
+
+
+def test_a_log_reads_back_to_its_last_base_only(spark):
+    root = tempfile.mkdtemp(prefix="pickyard-log-")
+    log = BatchLog(spark, root, "side string, id long, qty long", S.total_balances, every=2)
+    log.open_with(spark.createDataFrame([("lot", 1, 10)], log.schema))
+    for batch in range(5):
+        for _ in range(2):  # a batch that runs twice counts once
+            log.append(spark.createDataFrame([("lot", 1, 1), ("lot", batch, 1)], log.schema), batch)
+    assert rows(log.current()) == [("lot", 0, 1), ("lot", 1, 16), ("lot", 2, 1), ("lot", 3, 1), ("lot", 4, 1)]
+    assert rows(log.current(before=1)) == [("lot", 0, 1), ("lot", 1, 11)]
+    assert sorted(complete_batches(spark, f"{root}/base")) == [0, 2, 4]
