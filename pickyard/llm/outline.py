@@ -8,11 +8,15 @@ from html.parser import HTMLParser
 import numpy as np
 
 #: Elements without text that a reader sees.
-HIDDEN = {"script", "style", "title", "noscript", "template", "svg", "iframe", "object", "math"}
+HIDDEN = {"script", "style", "title", "noscript", "template", "svg", "iframe", "object", "annotation"}
+#: Those whose content is never markup, even without an end tag.
+RAW = {"script", "style", "title"}
 #: Elements that stay inside a line of text.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark "
              "nobr q ruby rb rp rt s samp small span strike strong sub sup time tt u var "
-             "wbr".split())
+             "wbr math merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms "
+             "mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover "
+             "semantics".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose start ends an open element of these kinds.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
@@ -50,6 +54,9 @@ class Outline(HTMLParser):
         self.marks = [False]
         self.runs: list[tuple[int, int, str]] = []
         self.open, self.block, self.hidden, self.link = [0], 0, "", 0
+        low = html.lower()
+        #: End tags still to come; an element without one hides nothing.
+        self.ends = {tag: low.count(f"</{tag}") for tag in HIDDEN} | dict.fromkeys(RAW, len(html) + 1)
         self.feed(html)
         self.close()
 
@@ -66,7 +73,7 @@ class Outline(HTMLParser):
         if self.hidden:
             return
         if tag in HIDDEN:
-            self.hidden = tag
+            self.hidden = tag if self.ends[tag] > 0 else ""
         elif tag == "br":
             self.handle_data(" ")
         elif tag == "a":
@@ -90,9 +97,12 @@ class Outline(HTMLParser):
             self.open.append(self.add(tag, hints, mark))
 
     def handle_endtag(self, tag: str) -> None:
-        if self.hidden:
+        if tag in HIDDEN:
+            self.ends[tag] -= 1
             if tag == self.hidden:
                 self.hidden = ""
+        elif self.hidden:
+            return
         elif tag == "a":
             self.link = 0
         elif tag not in INLINE and tag not in VOID and tag not in ("html", "body", "head"):

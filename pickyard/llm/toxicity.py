@@ -147,8 +147,10 @@ def severity(text: Column, weights: dict[str, float], cuts: np.ndarray) -> Colum
 
 
 def document_severity(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Expected severity of every document, and whether it is toxic."""
+    """Expected severity of every document, and whether it is toxic. Without documents
+    there are no rows; with documents, both labels must occur."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    weights, cuts = fit_severity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    weights, cuts = ({}, np.zeros(1)) if docs.isEmpty() else fit_severity(docs, labels)
     return (docs.select("doc_id", severity(F.col("text"), weights, cuts).alias("s"))
                 .select("doc_id", "s.severity", "s.toxic"))

@@ -6,9 +6,10 @@ import random
 import uuid
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
-from pickyard.llm import main_text, vector_dedup, warc
+from pickyard.llm import main_text, quality_rank, toxicity, vector_dedup, warc
 from pickyard.llm.outline import Outline
 
 
@@ -93,6 +94,35 @@ def test_main_text_of_pages(spark):
     assert text[2] == text[3] == ""
 
 
+def test_formulas_and_text_after_unclosed_elements_stay():
+    def blocks(html):
+        texts = {}
+        for _, block, data in Outline(html).runs:
+            texts[block] = texts.get(block, "") + data
+        return [" ".join(t.split()) for t in texts.values() if t.strip()]
+    assert blocks("<p>Let <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> be.</p>") == [
+        "Let x=2 be."]
+    for tag in ("object", "noscript", "svg", "template", "iframe"):
+        assert blocks(f"<p>one</p><{tag}><p>two</p>") == ["one", "two"]
+        assert blocks(f"<p>one</p><{tag}><p>no</p></{tag}><p>two</p>") == ["one", "two"]
+        assert blocks(f"<p>one <{tag}/>line</p>") == ["one line"]
+    assert blocks("<p>one</p><script>var a = 1;") == ["one"]
+
+
+@pytest.mark.parametrize("job", [quality_rank.document_quality, toxicity.document_severity])
+def test_models_give_no_rows_without_documents(spark, scratch, job):
+    spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    assert job(spark, scratch).count() == 0
+
+
+def test_texts_without_words_are_not_good(spark):
+    weights = np.ones(20)
+    texts = spark.createDataFrame([(None,), ("",), (" \n\t",), ("some words",)], "text string")
+    scores = [r[0] for r in texts.select(quality_rank.quality_score(texts["text"], weights, 0.0)).collect()]
+    assert max(scores[:3]) < 0.01 < scores[3]
+
+
 def test_pipeline_ends_in_tokens_that_decode(spark, root):
     result = corpus_pipeline.run(spark, f"{root}/sf0.001")
     docs = spark.read.parquet(f"{root}/sf0.001/documents.parquet")
