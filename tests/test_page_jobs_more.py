@@ -135,8 +135,9 @@ def test_batch_filter(spark, folder):
 
 def test_newest_orders_csv_round_trip(spark, root):
     data_dir = os.path.join(root, "sf0.01")
-    out = os.path.join(tempfile.mkdtemp(prefix="pickyard-csv-"), "newest")
-    df = J.newest_orders_csv(spark, data_dir, out)
+    target = tempfile.mkdtemp(prefix="pickyard-csv-")
+    df = J.newest_orders_csv(spark, data_dir, target)
+    out = os.path.join(target, os.listdir(target)[0], "newest_orders.csv")
     files = [f for f in os.listdir(out) if f.endswith(".csv")]
     assert len(files) == 1
     text = open(os.path.join(out, files[0]), encoding="utf-8").read().splitlines()
