@@ -7,7 +7,11 @@ end in a fixed random order, and the word count before a text, carried through
 the inverse of the integrated schedule, gives the text's position in training.
 Sorting by position interleaves the sources as their schedules ask.
 
-The running word count comes in two steps: over the totals of blocks of some
+A source's last pass stops where its words are reached. Long texts stop at their own
+share of the words, and the short ones then fill exactly what is left, so the words
+come out right however long a text at the edge is.
+
+The running word counts come in two steps: over the totals of blocks of some
 thousand texts, and inside each block. So no task has to hold a source.
 """
 
@@ -22,6 +26,8 @@ from pickyard.session import ensure_checkpoint_dir
 WEIGHTS = (3.0, 1.0, 2.0)
 #: Texts of a source whose running count one task computes.
 BLOCK = 5000
+#: A text is long if so many of its length have more words than the mix asks of its source.
+LONG = 200
 
 
 def cycled(values: tuple[float, ...], place: Column) -> Column:
@@ -75,7 +81,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     the mix, repeats counted) and ``positions`` (one for each time it is
     taken, 0 to 1, ascending), sorted by the first position; texts that aren't
     taken come last. Texts are taken whole, so a source misses its target by
-    at most half a text. Null and empty texts have no words and positions like
+    at most half a text that isn't long. Null and empty texts have no words and positions like
     any other text. The order depends only on ids and texts, so reruns agree.
     """
     return placed_texts(docs, [], id_col, text_col, source_col, weights, slopes, budget, passes).select(
@@ -104,26 +110,47 @@ def placed_texts(docs: DataFrame, carried: list[Column], id_col: str = "doc_id",
                 .withColumn("spread", spread)
                 .withColumn("block", F.pmod("spread", F.col("n_blocks"))).drop("key", "n_blocks"))
 
-    blocks = in_blocks(sizes).groupBy("place", "block").agg(F.sum("size").alias("block_size"))
+    is_short = F.col("size") * LONG <= F.col("target")
+    short_size = F.when(is_short, F.col("size")).otherwise(0)
+    counts = {"all": F.col("size"), "short": short_size}
+    blocks = in_blocks(sizes).groupBy("place", "block").agg(
+        *(F.sum(words).alias(f"{name}_size") for name, words in counts.items()))
     earlier = Window.partitionBy("place").orderBy("block").rowsBetween(
         Window.unboundedPreceding, -1)
-    blocks = blocks.select("place", "block", F.coalesce(
-        F.sum("block_size").over(earlier), F.lit(0)).alias("blocks_before")).checkpoint()
+    blocks = blocks.select("place", "block", *(F.coalesce(
+        F.sum(f"{name}_size").over(earlier), F.lit(0)).alias(f"{name}_earlier") for name in counts),
+        F.sum("short_size").over(Window.partitionBy("place")).alias("short_total")).checkpoint()
     inside = Window.partitionBy("place", "block").orderBy(
         "spread", "doc_id", "size", "print").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.col("blocks_before") + F.coalesce(F.sum("size").over(inside), F.lit(0))
 
+    def counted(texts: DataFrame) -> DataFrame:
+        """Add the words of all texts, and of the short ones, before each text."""
+        return join_counted(in_blocks(texts), blocks, ["place", "block"], "left").withColumns({
+            f"{name}_before": F.col(f"{name}_earlier") + F.coalesce(F.sum(words).over(inside), F.lit(0))
+            for name, words in counts.items()})
+
+    def copies(before: Column, total: Column, goal: Column) -> Column:
+        """How many passes over texts of ``total`` words take this one before ``goal``."""
+        return F.size(F.filter(F.sequence(F.lit(0), F.lit(passes - 1)),
+                               lambda turn: before + turn * total + F.col("size") / 2 < goal))
+    long_total = F.col("source_size") - F.col("short_total")
+    long_copies = copies(F.col("all_before") - F.col("short_before"), long_total,
+                         F.col("target") * long_total / F.col("source_size"))
+    long_taken = (counted(sizes).filter(~is_short).groupBy("place")
+                  .agg(F.sum(long_copies * F.col("size")).alias("long_taken"))).checkpoint()
+
+    texts = join_counted(counted(docs.select(*narrow, *carried) if carried else sizes), long_taken,
+                         "place", "left")
+    short_goal = F.col("target") - F.coalesce("long_taken", F.lit(0))
+    times = F.when(is_short, copies(F.col("short_before"), F.col("short_total"), short_goal)
+                   ).otherwise(long_copies)
     slope = cycled(slopes, F.col("place"))
-    positions = F.filter(F.transform(
-        F.sequence(F.lit(0), F.lit(passes - 1)),
-        lambda turn: F.when(
-            F.col("before") + turn * F.col("source_size") + F.col("size") / 2 < F.col("target"),
-            position((F.col("before") + turn * F.col("source_size")) / F.col("target"), slope))),
-        lambda p: p.isNotNull())
-    placed = in_blocks(docs.select(*narrow, *carried) if carried else sizes)
-    mixed = (join_counted(placed, blocks, ["place", "block"], "left")
-             .withColumn("before", before).withColumn("positions", positions)
-             .withColumn("taken", F.size("positions") * F.col("size")))
+    done = (lambda turn: F.least(F.lit(1.0), (F.col("all_before") + turn * F.col("source_size"))
+                                 / F.col("target")))
+    positions = F.transform(F.slice(F.sequence(F.lit(0), F.lit(passes - 1)), F.lit(1), F.col("times")),
+                            lambda turn: position(done(turn), slope))
+    mixed = (texts.withColumn("times", times).withColumn("positions", positions)
+                  .withColumn("taken", F.col("times") * F.col("size")))
     # Texts that aren't taken follow in random order, which spreads them over the sort's tasks.
     first = F.coalesce(F.try_element_at("positions", F.lit(1)),
                        2 + F.col("spread") / F.lit(2.0**63))
