@@ -11,6 +11,10 @@ SKU's locations are held in memory; lines stream through.
 
 from __future__ import annotations
 
+import itertools
+from bisect import bisect_left, insort
+from collections.abc import Iterable, Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,94 +35,120 @@ def _loc_id(v):
     return _BIG if v is None or v != v else int(v)
 
 
-def pallet_kernel(batches):
+class Racks:
+    """What is left at one SKU's locations, kept sorted by quantity: per shelf with the
+    highest bin first, and for the A family with the smallest id first."""
+
+    def __init__(self) -> None:
+        self.locs: list[dict] = []
+        self.shelves: dict[str, list[tuple]] = {shelf: [] for shelf in SHELVES}
+        self.family: list[tuple] = []
+
+    def add(self, **loc) -> None:
+        self.locs.append(loc | {"removed": False, "stranded": 0})
+        self._place(len(self.locs) - 1, insort)
+
+    def _place(self, at: int, change) -> None:
+        loc = self.locs[at]
+        change(self.shelves[loc["shelf"]], (loc["on_hand"], -loc["bin"], loc["id"], at))
+        if loc["shelf"] in A_FAMILY:
+            change(self.family, (loc["on_hand"], loc["id"], at))
+
+    def take(self, at: int, quantity: int, whole: bool) -> dict:
+        """Take from a location; with ``whole`` it is done with, whatever is left."""
+        loc = self.locs[at]
+        self._place(at, _drop)
+        if whole:
+            loc["removed"], loc["stranded"] = True, loc["on_hand"] - quantity
+        else:
+            loc["on_hand"] -= quantity
+            self._place(at, insort)
+        return loc
+
+    def largest(self) -> int | None:
+        return max((rows[-1][0] for rows in self.shelves.values() if rows), default=None)
+
+    def full_pallet(self, full: int) -> int | None:
+        """The full location to take first; shelves of the A family keep their last one."""
+        for shelf, rows in self.shelves.items():
+            at = bisect_left(rows, (full,))
+            last = at + (shelf in A_FAMILY)
+            if last < len(rows) and rows[last][0] == full:
+                return rows[at][-1]
+        return None
+
+    def above(self, quantity: int) -> tuple[int, int] | None:
+        """Quantity and place of the smallest A-family location that holds more."""
+        at = bisect_left(self.family, (quantity + 1,))
+        return (self.family[at][0], self.family[at][-1]) if at < len(self.family) else None
+
+
+def _drop(rows: list[tuple], row: tuple) -> None:
+    del rows[bisect_left(rows, row)]
+
+
+def serve_line(racks: Racks, left: int) -> Iterator[tuple[str, dict | None, int, object]]:
+    """Serve one line: ``("pick", location, quantity, full pallet)`` for each pick and
+    ``("short", None, quantity, reason)`` if something is missing."""
+    full = racks.largest()
+    while left > 0:
+        if racks.largest() is None:
+            yield "short", None, left, NO_LOCATIONS
+            return
+        if left > full:
+            at = racks.full_pallet(full)
+            if at is None:
+                yield "short", None, left, NO_FULL_PALLET
+                return
+            left -= full
+            yield "pick", racks.take(at, full, whole=True), full, True
+            continue
+        found = racks.above(left)
+        if found is None or found[0] >= full:  # no partial pallet fits: open a full one
+            found = racks.above(full - 1)
+            if found is None or found[0] != full:
+                yield "short", None, left, NO_SHELF_A_STOCK
+                return
+        yield "pick", racks.take(found[1], left, whole=found[0] == full), left, False
+        return
+
+
+def pallet_kernel(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Walk each SKU: locations first (by position), then lines by id."""
-    sku = None
-    locs: list[dict] = []
-    live: list[dict] | None = None
-    removed = [0]
-    out: dict[str, list] = {}
+    sku, racks, out = None, Racks(), {}
 
-    def emit(**row):
+    def emit(**row) -> None:
         for k in out:
             out[k].append(row.get(k))
 
-    def finish():
-        for loc in locs:
+    def finish() -> None:
+        for loc in racks.locs:
             emit(kind="after", sku=sku, pos=loc["pos"], location_name=loc["name"],
-                 on_hand_after=0 if loc["removed"] else loc["on_hand"],
-                 stranded_qty=loc["stranded"])
+                 on_hand_after=0 if loc["removed"] else loc["on_hand"], stranded_qty=loc["stranded"])
 
-    for pdf in batches:
+    for pdf in itertools.chain(batches, [None]):
         out = {k: [] for k in ["kind", "order_item_id", "sku", "pos", "location_name", "qty",
                                "full_pallet", "reason", "on_hand_after", "stranded_qty"]}
+        if pdf is None:
+            finish()
+            yield _frame(out)
+            return
         cols = [pdf[c].tolist() for c in ["sku", "kind", "ord", "qty", "location_id",
                                           "location_name", "shelf", "bin"]]
-        for s, kind, ordv, qty, loc_id, name, shelf, b in zip(*cols):
+        for s, kind, number, qty, loc_id, name, shelf, b in zip(*cols):
             if s != sku:
-                if sku is not None:
-                    finish()
-                sku, locs, live, removed = s, [], None, [0]
+                finish()
+                sku, racks = s, Racks()
             if kind == 0:
-                locs.append(dict(pos=int(ordv), id=_loc_id(loc_id), name=name, on_hand=int(qty),
-                                 shelf=shelf, bin=int(b), a=shelf in A_FAMILY, removed=False,
-                                 stranded=0))
+                racks.add(pos=int(number), id=_loc_id(loc_id), name=name, on_hand=int(qty),
+                          shelf=shelf, bin=int(b))
                 continue
-            line_id, left = int(ordv), int(qty)
-            if live is None or len(live) != len(locs) - removed[0]:
-                live = [x for x in locs if not x["removed"]]
-            alive = live
-            reason = None
-            full = max((x["on_hand"] for x in alive), default=None)
-            while left > 0:
-                alive = [x for x in alive if not x["removed"]]
-                if not alive:
-                    reason = NO_LOCATIONS
-                    break
-                if left > full:
-                    chosen = None
-                    for sh in SHELVES:
-                        here = [x for x in alive if x["shelf"] == sh and x["on_hand"] == full]
-                        if sh in A_FAMILY and len(here) < 2:
-                            continue
-                        if here:
-                            chosen = min(here, key=lambda x: (-x["bin"], x["id"]))
-                            break
-                    if chosen is None:
-                        reason = NO_FULL_PALLET
-                        break
-                    chosen["removed"] = True
-                    removed[0] += 1
-                    left -= full
-                    emit(kind="pick", order_item_id=line_id, sku=sku, pos=chosen["pos"],
-                         location_name=chosen["name"], qty=full, full_pallet=True)
-                    continue
-                partial = [x for x in alive if x["a"] and left < x["on_hand"] < full]
-                if partial:
-                    p = min(partial, key=lambda x: (x["on_hand"], x["id"]))
-                    p["on_hand"] -= left
-                    emit(kind="pick", order_item_id=line_id, sku=sku, pos=p["pos"],
-                         location_name=p["name"], qty=left, full_pallet=False)
-                    left = 0
-                    break
-                fulls = [x for x in alive if x["a"] and x["on_hand"] == full]
-                if not fulls:
-                    reason = NO_SHELF_A_STOCK
-                    break
-                f = min(fulls, key=lambda x: x["id"])
-                f["stranded"] = f["on_hand"] - left
-                f["removed"] = True
-                removed[0] += 1
-                emit(kind="pick", order_item_id=line_id, sku=sku, pos=f["pos"],
-                     location_name=f["name"], qty=left, full_pallet=False)
-                left = 0
-            if left > 0:
-                emit(kind="short", order_item_id=line_id, sku=sku, qty=left, reason=reason)
-        yield _frame(out)
-    if sku is not None:
-        out = {k: [] for k in ["kind", "order_item_id", "sku", "pos", "location_name", "qty",
-                               "full_pallet", "reason", "on_hand_after", "stranded_qty"]}
-        finish()
+            for event, loc, taken, detail in serve_line(racks, int(qty)):
+                if event == "pick":
+                    emit(kind="pick", order_item_id=int(number), sku=sku, pos=loc["pos"],
+                         location_name=loc["name"], qty=taken, full_pallet=detail)
+                else:
+                    emit(kind="short", order_item_id=int(number), sku=sku, qty=taken, reason=detail)
         yield _frame(out)
 
 
