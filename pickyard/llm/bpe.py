@@ -88,8 +88,8 @@ class BytePairCoder:
             self.automaton.add_word(token.decode("latin-1"), (self.ranks[token], len(token) - 1))
         self.automaton.make_automaton()
         self.compatible: dict[tuple[int, int], bool] = {}
-        self.pieces: dict[str, list[int]] = {}
-        self.words: dict[str, list[int]] = {}
+        #: Tokens of words and of their pieces; a piece by itself splits into nothing else.
+        self.words: dict[str, tuple[int, ...]] = {}
 
     def fit(self, left: int, right: int) -> bool:
         """Whether merges leave both tokens as they are. Going back from the
@@ -153,14 +153,14 @@ class BytePairCoder:
         if not word:
             return ids
         for piece in self.split_word(word):
-            found = self.pieces.get(piece)
+            found = self.words.get(piece)
             if found is None:
                 found = self.encode_piece(piece)
-                if len(piece) <= MEMO_LENGTH:
-                    remember(self.pieces, piece, found)
+                if len(piece) <= MEMO_LENGTH and piece != word:
+                    remember(self.words, piece, tuple(found))
             ids += found
         if len(word) <= MEMO_LENGTH:
-            remember(self.words, word, ids)
+            remember(self.words, word, tuple(ids))
         return ids
 
     def encode(self, text: str) -> list[int]:
