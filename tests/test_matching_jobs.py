@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from pickyard.plans import allocation_jobs as J
 from tests.compare import assert_same
@@ -21,3 +22,15 @@ CASES = [
 def test_job_matches_reference_sql(spark, root, folder, job, sql):
     data_dir = os.path.join(root, folder)
     assert_same(job(spark, data_dir), sql, data_dir)
+
+
+def test_skus_play_no_part_where_items_match(spark):
+    """Lines and lots of many SKUs with a blank item are one entry on each side, not
+    one for each pair of SKUs."""
+    rows = [(n, f"SKU-{n}", " ", "LOT-B", 5) for n in range(300)]
+    both = spark.createDataFrame(rows, "order_item_id long, sku string, item_id string, "
+                                       "qualifier string, available_qty long")
+    keyed = (both.withColumn("names", F.array(F.lit("t:"))).withColumn("qual", F.lit("=LOT-B")))
+    assert [tuple(r) for r in J.matching_stock(keyed, keyed).collect()] == [(["t:"], "=LOT-B", 300, 1500)]
+    found = J._seq_candidate_counts(both, both, True)
+    assert {(r.n_lots, r.lots_qty) for r in found.collect()} == {(300, 1500)}
