@@ -291,64 +291,55 @@ def _lot_class(received: int, available: int, shelf_a: bool) -> int:
 
 
 class _SortedLots:
-    """Lots of one class under one lookup key, sorted by (available, id),
-    with removal by a shared ``alive`` list. Dead entries are skipped and
-    the lists are compacted once they are mostly dead."""
+    """Lots of one class under one lookup key, sorted by (available, id), with removal by
+    a shared ``alive`` list. ``up`` and ``down`` lead from each removed lot towards the next
+    one that may be alive; every search shortens the way it went, so a long row of removed
+    lots is crossed once, not for every pick. Where lots come back (``lasting`` is False)
+    nothing is shortened."""
 
-    __slots__ = ("a", "ids", "idx", "dead")
+    __slots__ = ("a", "ids", "idx", "up", "down", "lasting")
 
-    def __init__(self, entries):
+    def __init__(self, entries, lasting=True):
         entries.sort()
         self.a = [e[0] for e in entries]
         self.ids = [e[1] for e in entries]
         self.idx = [e[2] for e in entries]
-        self.dead = 0
-
-    def _compact(self, alive):
-        keep = [i for i, x in enumerate(self.idx) if alive[x]]
-        self.a = [self.a[i] for i in keep]
-        self.ids = [self.ids[i] for i in keep]
-        self.idx = [self.idx[i] for i in keep]
-        self.dead = 0
-
-    def note_removed(self, alive):
-        self.dead += 1
-        if self.dead > 32 and self.dead * 2 > len(self.a):
-            self._compact(alive)
+        self.up = list(range(1, len(entries) + 1))
+        self.down = list(range(-1, len(entries) - 1))
+        self.lasting = lasting
+
+    def _next(self, i, links, alive):
+        """The first alive place from ``i`` on along ``links``, or one outside the list."""
+        idx, start = self.idx, i
+        while 0 <= i < len(idx) and not alive[idx[i]]:
+            i = links[i]
+        if self.lasting:
+            while start != i:
+                links[start], start = i, links[start]
+        return i
+
+    def _lot(self, i):
+        return (self.a[i], self.ids[i], self.idx[i]) if i < len(self.a) else None
 
     def equal(self, r, alive):
         """Alive lot with available == r and the smallest id."""
-        i = bisect_left(self.a, r)
-        while i < len(self.a) and self.a[i] == r:
-            if alive[self.idx[i]]:
-                return (self.a[i], self.ids[i], self.idx[i])
-            i += 1
-        return None
+        found = self.smallest_from(r, alive)
+        return found if found and found[0] == r else None
 
     def largest_below(self, r, strict, alive):
         """Alive lot with the largest available below r (or at most r), then
         the smallest id."""
-        i = (bisect_left(self.a, r) if strict else bisect_right(self.a, r)) - 1
-        while i >= 0 and not alive[self.idx[i]]:
-            i -= 1
-        if i < 0:
-            return None
-        top = self.a[i]
-        j = bisect_left(self.a, top)
-        while not alive[self.idx[j]]:
-            j += 1
-        return (self.a[j], self.ids[j], self.idx[j])
+        i = self._next((bisect_left(self.a, r) if strict else bisect_right(self.a, r)) - 1,
+                       self.down, alive)
+        return self.smallest_from(self.a[i], alive) if i >= 0 else None
 
     def smallest_from(self, r, alive):
         """Alive lot with the smallest available of at least r, then the
         smallest id."""
-        i = bisect_left(self.a, r)
-        while i < len(self.a) and not alive[self.idx[i]]:
-            i += 1
-        return (self.a[i], self.ids[i], self.idx[i]) if i < len(self.a) else None
+        return self._lot(self._next(bisect_left(self.a, r), self.up, alive))
 
     def smallest(self, alive):
-        return self.smallest_from(-(1 << 62), alive)
+        return self._lot(self._next(0, self.up, alive))
 
 
 def _best_by(cands, key):
@@ -431,17 +422,15 @@ def _sequence_kernel(exact: bool, offers: int | None = None):
     def kernel(batches):
         group = None
         pending: dict = {}
-        lots: list = []
         buckets: dict | None = None
         alive: list = []
-        homes: list = []
         for pdf in batches:
             out = {"order_item_id": [], "receive_item_id": [], "qty": [], "seq": [], "line_pick": []}
             cols = [pdf[c].tolist() for c in ["grp", "kind", "id", "qty", *SEQ_COLS, "item_blank"]]
             for (grp, kind, ident, qty, item_tk, item_dk, sku_tk, qual_tk, qual_any,
                  received, is_a, item_blank) in zip(*cols):
                 if grp != group:
-                    group, pending, lots, buckets, alive, homes = grp, {}, [], None, [], []
+                    group, pending, buckets, alive = grp, {}, None, []
                 item_tk, item_dk, sku_tk, qual_tk = (_none(item_tk), _none(item_dk),
                                                      _none(sku_tk), _none(qual_tk))
                 if kind == LOT:
@@ -449,23 +438,17 @@ def _sequence_kernel(exact: bool, offers: int | None = None):
                         continue
                     recv = _none(received)
                     recv = int(recv) if recv is not None else -1
-                    idx = len(lots)
+                    idx = len(alive)
                     cls = _lot_class(recv, int(qty), bool(is_a))
-                    lots.append(int(ident))
                     alive.append(True)
                     for k in _seq_lot_buckets(item_tk, item_dk, sku_tk, qual_tk, exact):
                         pending.setdefault(k, {}).setdefault(cls, []).append(
                             (int(qty), int(ident), idx))
                     continue
                 if buckets is None:
-                    buckets, homes = {}, [[] for _ in lots]
-                    for k, by_cls in pending.items():
-                        buckets[k] = {}
-                        for c, entries in by_cls.items():
-                            sl = _SortedLots(entries)
-                            buckets[k][c] = sl
-                            for x in sl.idx:
-                                homes[x].append(sl)
+                    buckets = {k: {c: _SortedLots(entries, offers is None)
+                                   for c, entries in by_cls.items()}
+                               for k, by_cls in pending.items()}
                     pending = {}
                 open_qty = int(qty or 0)
                 if open_qty <= 0:
@@ -484,8 +467,6 @@ def _sequence_kernel(exact: bool, offers: int | None = None):
                     alive[idx] = False
                     if offers is None:
                         open_qty -= take
-                        for sl in homes[idx]:
-                            sl.note_removed(alive)
                     else:
                         shown.append(idx)
                     out["order_item_id"].append(ident)

@@ -55,3 +55,23 @@ def test_no_nested_loop_join_between_lines_and_lots(spark):
     lots = spark.createDataFrame([(101, "1", "S", "", 10)], LOT)
     plan = M.per_line_matches(lines, lots)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_removed_lots_are_passed_once():
+    """Picks from one hot key look at few lots each, however many are gone before."""
+    class Watched(list):
+        seen = 0
+
+        def __getitem__(self, at):
+            self.seen += 1
+            return super().__getitem__(at)
+    n = 4000
+    alive = Watched([True] * n)
+    lots = A._SortedLots([(5 if i % 2 else 7, i, i) for i in range(n)])
+    taken = []
+    for _ in range(n):
+        found = lots.equal(5, alive) or lots.largest_below(9, True, alive)
+        taken.append(found[1])
+        alive[found[2]] = False
+    assert taken == [*range(1, n, 2), *range(0, n, 2)]
+    assert lots.smallest(alive) is None and alive.seen < 10 * n
