@@ -1,14 +1,17 @@
 """Quality scores learned from preferences between texts (Bradley-Terry).
 
-Every pair of a good and a bad labelled text says that the good one is
-preferred. The chance of that is the logistic function of the difference of
-both scores, and a score is linear in measures of the text, so the weights come
-from logistic regression on feature differences. The cut between bad and good
-is the quantile of the labelled scores at the share of bad labels.
+A pair of a good and a bad labelled text says that the good one is preferred. The
+chance of that is the logistic function of the difference of both scores, and a
+score is linear in measures of the text, so the weights come from logistic
+regression on feature differences. All labelled texts take part: they are dealt
+into blocks, and every pair inside a block counts, so the work grows with the
+number of texts and not with its square. The cut between bad and good is the
+quantile of all labelled scores at the share of bad labels.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +20,10 @@ from pyspark.sql import functions as F
 
 from pickyard.llm.common import prepare, values_of
 from pickyard.llm.quality_rules import text_counts
+from pickyard.operators.running import global_rank
 
-#: Labelled texts that the fit uses at most, chosen by a hash of their ids.
-SAMPLE = 20_000
-#: Preference pairs drawn from them.
-PAIRS = 100_000
+#: Labelled texts in a block, about.
+BLOCK = 512
 #: Score from which a text counts as good.
 CUT = 0.3
 
@@ -47,40 +49,77 @@ def measures(text: str | None) -> np.ndarray:
     return np.concatenate([plain, plain * plain])
 
 
-def preference_weights(good: np.ndarray, bad: np.ndarray, pairs: int = PAIRS,
-                       decay: float = 1e-3) -> np.ndarray:
-    """Weights that make the good text of random pairs score higher, by Newton steps."""
-    rng = np.random.default_rng(5)
-    gap = good[rng.integers(len(good), size=pairs)] - bad[rng.integers(len(bad), size=pairs)]
-    weights = np.zeros(gap.shape[1])
+def preference_sums(x: np.ndarray, good: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Over all pairs of a good and a bad text: their number, the slope and the
+    curvature of the log-likelihood, in one row."""
+    a, b = x[good], x[~good]
+    doubt = 1 / (1 + np.exp(np.clip((a @ weights)[:, None] - b @ weights, -30, 30)))
+    slope = doubt.sum(axis=1) @ a - doubt.sum(axis=0) @ b
+    spread = doubt * (1 - doubt)
+    across = a.T @ spread @ b
+    curve = (a.T * spread.sum(axis=1)) @ a + (b.T * spread.sum(axis=0)) @ b - across - across.T
+    return np.concatenate([[doubt.size], slope, curve.ravel()])
+
+
+def preference_weights(blocks: DataFrame, size: int, decay: float = 1e-3) -> np.ndarray:
+    """Weights that make good texts score higher than bad ones, by Newton steps. Each row
+    of ``blocks`` has a list ``texts`` of ``label, x``."""
+    weights = np.zeros(size)
     for _ in range(15):
-        doubt = 1 / (1 + np.exp(np.clip(gap @ weights, -30, 30)))
-        slope = gap.T @ doubt / pairs - decay * weights
-        curve = (gap * (doubt * (1 - doubt))[:, None]).T @ gap / pairs
-        weights += np.linalg.solve(curve + decay * np.eye(len(weights)), slope)
+        def kernel(batches: Iterable[pa.RecordBatch], weights: np.ndarray = weights
+                   ) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(1 + size + size * size)
+            for batch in batches:
+                for texts in values_of(batch.column("texts")):
+                    total += preference_sums(np.array([t["x"] for t in texts]),
+                                             np.array([t["label"] for t in texts]) > 0, weights)
+            yield pa.RecordBatch.from_arrays([pa.array([total.tolist()])], ["sums"])
+        parts = blocks.mapInArrow(kernel, "sums array<double>").collect()
+        pairs, *sums = np.sum([p.sums for p in parts], axis=0)
+        slope, curve = np.split(np.array(sums) / pairs, [size])
+        step = np.linalg.solve(curve.reshape(size, size) + decay * np.eye(size),
+                               slope - decay * weights)
+        weights = weights + step
+        if np.abs(step).max() < 1e-9:
+            break
     return weights
 
 
+def score_quantile(scores: DataFrame, share: float, count: int) -> float:
+    """The exact quantile of ``score``, between two neighbours where it falls there."""
+    place = share * (count - 1)
+    low = int(place)
+    near = (global_rank(scores, [F.asc("score"), F.asc("id"), F.asc("copy")])
+            .filter(F.col("rank").isin(low, min(low + 1, count - 1))).orderBy("rank").collect())
+    return near[0].score + (place - low) * (near[-1].score - near[0].score)
+
+
 def fit_quality(texts: DataFrame, labels: DataFrame, id_col: str = "doc_id",
-                text_col: str = "text", label_col: str = "quality",
-                sample: int = SAMPLE) -> tuple[np.ndarray, float]:
-    """Learn ``(weights, cut)`` from at most ``sample`` labelled texts. Null
-    labels are left out; both labels must occur."""
+                text_col: str = "text", label_col: str = "quality") -> tuple[np.ndarray, float]:
+    """Learn ``(weights, cut)`` from all labelled texts. Null labels are left out; both
+    labels must occur."""
     prepare(texts.sparkSession)
     chosen = (labels.filter(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
-                    .select(F.col(id_col).alias("_id"), F.col(label_col).alias("_label"))
-                    .orderBy(F.xxhash64("_id"), "_id").limit(sample))
+                    .select(F.col(id_col).alias("id"), F.col(label_col).alias("label")))
 
     def kernel(texts: pa.Array) -> pa.Array:
         return pa.array([measures(t) for t in values_of(texts)], pa.list_(pa.float64()))
-    measured = F.arrow_udf(kernel, "array<double>")(F.col(text_col))
-    rows = (texts.join(F.broadcast(chosen), texts[id_col] == chosen["_id"])
-                 .select("_label", measured.alias("x")).toPandas())
-    x, good = np.array(rows["x"].tolist()), rows["_label"].to_numpy() > 0
-    if good.all() or not good.any():
+    # Texts are measured first, so that a join moves only the numbers.
+    measured = (texts.select(F.col(id_col).alias("id"),
+                             F.arrow_udf(kernel, "array<double>").asNondeterministic()(
+                                 F.col(text_col)).alias("x"))
+                     .join(chosen, "id").select("id", "label", "x").checkpoint())
+    count, good = measured.agg(F.count("*"), F.count(F.when(F.col("label") > 0, 1))).first()
+    if not 0 < good < count:
         raise ValueError("preferences need texts of both labels")
-    weights = preference_weights(x[good], x[~good])
-    return weights, float(np.quantile(x @ weights, 1 - good.mean()))
+    block = F.pmod(F.xxhash64("id", F.lit("block")), F.lit(-(-count // BLOCK)))
+    blocks = (measured.groupBy(block.alias("block"))
+                      .agg(F.sort_array(F.collect_list(F.struct("id", "label", "x"))).alias("texts"))
+                      .checkpoint())
+    weights = preference_weights(blocks, len(measures(None)))
+    score = sum((F.col("x")[i] * float(w) for i, w in enumerate(weights)), F.lit(0.0))
+    scores = measured.select(score.alias("score"), "id", F.monotonically_increasing_id().alias("copy"))
+    return weights, score_quantile(scores, 1 - good / count, count)
 
 
 def quality_score(text: Column, weights: np.ndarray, cut: float) -> Column:

@@ -6,10 +6,11 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 import tiktoken
 
-from pickyard.llm import bpe, mixing, near_dedup, passages, quality_rules
+from pickyard.llm import bpe, mixing, near_dedup, passages, quality_rank, quality_rules
 from pickyard.llm.quality_rank import document_quality, fit_quality
 from pickyard.llm.toxicity import document_severity
 
@@ -259,3 +260,15 @@ def test_severity_separates_toxic_texts(spark, root):
     assert sum(r["toxic"] for r in toxic) >= 0.85 * len(toxic)
     assert sum(r["toxic"] for r in clean) <= 0.01 * len(clean)
     assert all(0 <= r["severity"] <= 2 for r in scored)
+
+
+def test_quality_is_learned_from_every_labelled_text(spark):
+    """The texts are made up for the test: each label has its own share of repeated words."""
+    docs = spark.range(24_000).selectExpr(
+        "id doc_id", "concat_ws(' ', transform(sequence(1, 12 + id % 7), i -> concat('w', "
+                     "if(id % 3 = 0, i % 4, i * (id % 11 + 1))))) text", "int(id % 3 > 0) quality")
+    weights, cut = fit_quality(docs, docs)
+    rows = docs.select("text", "quality").collect()
+    scores = np.array([quality_rank.measures(r.text) for r in rows]) @ weights
+    assert cut == pytest.approx(np.quantile(scores, 1 / 3), abs=1e-9)
+    assert all((s > cut) == r.quality for s, r in zip(scores, rows) if abs(s - cut) > 1e-9)
