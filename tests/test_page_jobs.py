@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from pickyard.plans import page_jobs as J
+from pickyard.sources import order_pages as P
 from tests import models_pages as M
 
 AS_OF = datetime(2025, 4, 1)
@@ -141,3 +142,12 @@ def test_importable_and_summary(spark, folder):
     bad = sum(1 for p in pages if not M.parse(p["body"])[0])
     assert got(J.ingest_summary(spark, data_dir)) == want(
         [(bad, len(M.all_orders(pages)), len(imp), len(ids), dropped)])
+
+
+def test_pages_of_one_row_group_are_dealt_to_all_tasks(spark):
+    """A file that is cut into many parts may have all its rows in one of them."""
+    slots = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 80 * slots * slots, 1, 2 * slots).filter(f"id < {40 * slots}")
+    assert max(rows.rdd.glom().map(len).collect()) == 40 * slots
+    sizes = P.spread(rows).rdd.glom().map(len).collect()
+    assert sum(sizes) == 40 * slots and max(sizes) < 30
