@@ -4,9 +4,9 @@
   The winning version of a line (latest fetch, then highest page) does not
   depend on arrival order, so each batch only appends its lines, and readers
   resolve them with the same rule as the batch import.
-* Throughput: open orders per creation hour. Keyed state holds the latest version
-  of each order, so one that closes leaves its hour. Pages may land up to 96 hours
-  after their fetch; closed orders leave the state then.
+* Throughput: open orders per creation hour, by the latest version of each order, so
+  one that closes leaves its hour. Pages may land up to 96 hours after their fetch;
+  versions leave the streaming state then and stay in the log of latest versions.
 * Allocation: each batch of arriving order lines is allocated by tiers
   against the stock that existing suggestions and earlier batches left; its
   picks are appended to the ledger, and what they take to running balances.
@@ -19,12 +19,9 @@ last committed batch and a replayed batch writes nothing twice.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import (LongType, StringType, StructField, StructType, TimestampNTZType)
 
 from pickyard.operators import allocation as A
@@ -115,65 +112,49 @@ def order_import_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- throughput -----------------------------------------------------------------
 
-_CHANGE_SCHEMA = StructType([StructField("window_start", TimestampNTZType()),
-                             StructField("change", LongType())])
-_VERSION_STATE = "fetched_at timestamp, page_id long, order_pos long, hour timestamp"
-
-
-def hour_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the latest version of one order, and tell which hour gains or loses it.
-
-    An open order stays in the state. A closed one goes when the watermark has passed its
-    fetch: no older version can arrive after that."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    latest = before = state.get if state.exists else None
-    for rows in batches:
-        for row in rows.itertuples():
-            version = (row.fetched_at, row.page_id, row.order_pos)
-            if latest is None or version > latest[:3]:
-                latest = (*version, None if pd.isna(row.hour) else row.hour)
-    state.update(latest)
-    if latest[3] is None:
-        fetched = int(latest[0].timestamp() * 1000)
-        state.setTimeoutTimestamp(max(fetched, state.getCurrentWatermarkMs()) + 1)
-    old, new = before[3] if before else None, latest[3]
-    if old != new:
-        moves = [(hour, change) for hour, change in ((old, -1), (new, 1)) if hour is not None]
-        yield pd.DataFrame(moves, columns=["window_start", "change"])
+_LATEST_SCHEMA = ("order_number string, latest struct<fetched_at: timestamp, page_id: bigint, "
+                  "order_pos: bigint, hour: timestamp>")
+
+
+def latest_versions(versions: DataFrame) -> DataFrame:
+    return versions.groupBy("order_number").agg(F.max("latest").alias("latest"))
+
+
+def version_log(spark: SparkSession, work_dir: str) -> BatchLog:
+    """The latest version of every order on the stream; ``hour`` is NULL unless it is open."""
+    return BatchLog(spark, f"{work_dir}/versions", _LATEST_SCHEMA, latest_versions)
 
 
 def run_throughput_stream(spark: SparkSession, pages_source: str, work_dir: str,
                           max_files_per_batch: int | None = None,
                           timeout_s: int | None = None) -> None:
-    """Follow the latest version of every order on the page stream, and record by how
-    many orders each creation hour changes. An order that closes or moves leaves its hour."""
+    """Follow the latest version of every order on the page stream. The state holds one
+    version per order and day of fetch until the watermark has passed that day; what a
+    batch changes is appended to the log."""
     versions = O.order_versions(_pages_stream(spark, pages_source, max_files_per_batch))
-    changes = (versions.select(
-        "order_number", "page_id", F.col("order_pos").cast("long").alias("order_pos"),
-        F.col("fetched_at").cast("timestamp").alias("fetched_at"),
-        F.when(F.expr(O.IS_LISTED), F.date_trunc("HOUR", F.col("created_at").cast("timestamp"))).alias("hour"))
-        .withWatermark("fetched_at", LATENESS).groupBy("order_number")
-        .applyInPandasWithState(hour_changes, "window_start timestamp, change long", _VERSION_STATE,
-                                "update", "EventTimeTimeout"))
-
-    def record(batch: DataFrame, batch_id: int) -> None:
-        per_hour = batch.groupBy(F.col("window_start").cast("timestamp_ntz").alias("window_start"))
-        write_batch(per_hour.agg(F.sum("change").alias("change")), f"{work_dir}/changes", batch_id)
-    query = (changes.writeStream.outputMode("update").foreachBatch(record)
+    hour = F.when(F.expr(O.IS_LISTED), F.date_trunc("HOUR", F.col("created_at").cast("timestamp")))
+    latest = (versions.select(
+        F.col("order_number").cast("string").alias("order_number"), "page_id",
+        F.col("order_pos").cast("long").alias("order_pos"),
+        F.col("fetched_at").cast("timestamp").alias("fetched_at"), hour.alias("hour"))
+        .withWatermark("fetched_at", LATENESS)
+        .groupBy("order_number", F.window("fetched_at", "1 day"))
+        .agg(F.max(F.struct("fetched_at", "page_id", "order_pos", "hour")).alias("latest"))
+        .select("order_number", "latest"))
+    query = (latest.writeStream.outputMode("update")
+             .foreachBatch(lambda df, bid: version_log(spark, work_dir).append(df, bid))
              .option("checkpointLocation", f"{work_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination(timeout_s)
 
 
 def hourly_counts(spark: SparkSession, work_dir: str) -> DataFrame:
-    """Orders per creation hour, from the changes of all batches."""
-    changes = read_batches(spark, f"{work_dir}/changes", _CHANGE_SCHEMA)
-    return (changes.groupBy("window_start").agg(F.sum("change").alias("order_count"))
-                   .filter("order_count > 0")
-                   .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
-                           .alias("window_end"), "order_count"))
+    """Open orders per creation hour, by the latest version of each order."""
+    hours = version_log(spark, work_dir).current().filter("latest.hour is not null")
+    return (hours.groupBy(F.col("latest.hour").cast("timestamp_ntz").alias("window_start"))
+                 .agg(F.count("*").alias("order_count"))
+                 .select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
+                         .alias("window_end"), "order_count"))
 
 
 def throughput_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,6 +90,17 @@ def test_throughput_stream_drops_closed_orders_after_a_restart(spark, root):
         assert streamed(S.hourly_counts(spark, work)) == hours(landed)
 
 
+def test_throughput_log_has_the_latest_version_of_each_order(spark, root):
+    data_dir, work = os.path.join(root, "sf0.001"), tempfile.mkdtemp(prefix="pickyard-")
+    S.run_throughput_stream(spark, os.path.join(data_dir, "order_pages*.parquet"), work)
+    versions = O.order_versions(read_table(spark, data_dir, "order_pages"))
+    order = F.struct(F.col("fetched_at").cast("timestamp"), "page_id", F.col("order_pos").cast("long"))
+    want = versions.groupBy("order_number").agg(F.max(order).alias("v")).select("order_number", "v.*")
+    found = S.version_log(spark, work).current().select(
+        "order_number", "latest.fetched_at", "latest.page_id", "latest.order_pos")
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_allocation_stream_never_overdraws(spark, root):
     data_dir = os.path.join(root, "sf0.001")
     picks = S.allocation_stream(spark, data_dir).cache()
