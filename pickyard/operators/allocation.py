@@ -460,6 +460,9 @@ def _sequence_kernel(exact: bool, offers: int | None = None):
                 while open_qty > 0 and classes and (offers is None or pick_no < offers):
                     chosen = _choose(classes, open_qty, alive)
                     if chosen is None:
+                        if offers is None:  # these lots are gone for all later lines too
+                            for k in lookups:
+                                buckets.pop(k, None)
                         break
                     seq, (avail, lot_id, idx) = chosen
                     take = min(open_qty, avail)

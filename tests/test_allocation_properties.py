@@ -6,6 +6,7 @@ the Spark result splits back into per-case results."""
 
 import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,6 +111,21 @@ def test_hot_lines_without_a_chance_change_no_pick(spark, monkeypatch):
         assert sorted(map(tuple, allocate(ldf, mdf).collect())) == sorted(want)
 
 
+def test_lots_that_are_gone_are_searched_once(monkeypatch):
+    searches = []
+    choose = A._choose
+    monkeypatch.setattr(A, "_choose", lambda *args: searches.append(1) or choose(*args))
+    row = {"grp": "g", "item_tk": "X", "item_dk": None, "sku_tk": None, "qual_tk": "Q",
+           "qual_any": False, "received": 5, "shelf_a": False, "item_blank": False}
+    stream = pd.DataFrame([row | {"kind": A.LOT, "id": 1, "qty": 5}]
+                          + [row | {"kind": A.LINE, "id": n, "qty": 5} for n in range(100)])
+    for exact in (False, True):
+        searches.clear()
+        picks = pd.concat(A._sequence_kernel(exact)([stream]))
+        assert picks[["order_item_id", "receive_item_id"]].values.tolist() == [[0, 1]]
+        assert len(searches) == 2
+
+
 def test_running_totals_and_positions(spark):
     rng = random.Random(6)
     rows = [(n, rng.choice("aaaab"), rng.randint(0, 9)) for n in range(500)]
