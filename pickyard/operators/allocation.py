@@ -488,6 +488,19 @@ def _sequence_kernel(exact: bool, offers: int | None = None):
     return kernel
 
 
+def _line_keys(lines: DataFrame, exact: bool) -> DataFrame:
+    """Lines with only the keys that they look lots up with, so that lines which can use
+    the same lots are equal."""
+    if exact:
+        return lines.withColumns({"sku_tk": F.lit(None).cast("string"), "qual_any": F.lit(False),
+                                  "item_blank": F.lit(False)})
+    blank = F.col("item_blank")
+    return lines.withColumns({"item_tk": F.when(~blank, F.col("item_tk")),
+                              "item_dk": F.when(~blank, F.col("item_dk")),
+                              "sku_tk": F.when(blank, F.col("sku_tk")),
+                              "qual_tk": F.when(~F.col("qual_any"), F.col("qual_tk"))})
+
+
 def _sequence_nodes(df: DataFrame, is_line: bool, exact: bool) -> DataFrame:
     """Key nodes for the sequence matchers: the collation keys a member can
     match on. Exact matching needs item and qualifier together, so its nodes
@@ -533,7 +546,8 @@ def _allocate_sequence(lines: DataFrame, lots: DataFrame, exact: bool, open_col:
     lots_k = with_sequence_keys(lots.filter(F.col(available_col) > 0)) \
         .withColumn("received", F.col("received_qty").cast("bigint")) \
         .withColumn("shelf_a", shelf_a())
-    ln, lt = _grouped(_sequence_nodes(lines_k, True, exact), _sequence_nodes(lots_k, False, exact),
+    ln, lt = _grouped(_line_keys(_sequence_nodes(lines_k, True, exact), exact),
+                      _sequence_nodes(lots_k, False, exact),
                       ["order_item_id", open_col, *cols], ["receive_item_id", available_col, *cols])
     if offers is not None:
         ln, lt = _spread_lines(ln, lt)

@@ -126,6 +126,25 @@ def test_lots_that_are_gone_are_searched_once(monkeypatch):
         assert len(searches) == 2
 
 
+def test_lines_that_differ_in_unused_keys_count_as_equal(spark, monkeypatch):
+    """Only as many lines as the stock can serve reach the task of their group."""
+    monkeypatch.setattr(A, "LINES_PER_TASK", 3)
+    streamed = []
+    stream = A._stream
+    monkeypatch.setattr(A, "_stream", lambda lines, *rest: streamed.append(lines.count())
+                        or stream(lines, *rest))
+    lines = spark.createDataFrame([(n, f"sku {n}", "item", "q", 1) for n in range(20)],
+                                  "order_item_id long, sku string, item_id string, qualifier string,"
+                                  " ordered_qty long")
+    lots = spark.createDataFrame([(1, "other", "item", "q", 2, 2, "01-B")],
+                                 "receive_item_id long, sku string, item_id string, qualifier string,"
+                                 " available_qty long, received_qty long, location_name string")
+    for allocate in (A.allocate_exact, A.allocate_by_sequence):
+        picks = allocate(lines, lots).collect()
+        assert [(p["order_item_id"], p["receive_item_id"], p["qty"]) for p in picks] == [(0, 1, 1)]
+    assert max(streamed) == 2
+
+
 def test_running_totals_and_positions(spark):
     rng = random.Random(6)
     rows = [(n, rng.choice("aaaab"), rng.randint(0, 9)) for n in range(500)]
