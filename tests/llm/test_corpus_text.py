@@ -123,6 +123,32 @@ def test_passages_with_one_changed_word(spark):
     assert lengths == {at: 60 if 5 <= at < 55 else max(at, 59 - at) for at in range(60)}
 
 
+def test_a_common_phrase_does_not_compare_all_its_holders(spark, monkeypatch):
+    """A shared phrase that is shorter than a passage costs a few comparisons a document."""
+    rng = random.Random(14)
+    phrase, compared, confirmed = prose(rng, 35), [], passages.confirmed
+
+    def counting(pairs, *more):
+        compared.append(pairs.count())
+        return confirmed(pairs, *more)
+    monkeypatch.setattr(passages, "confirmed", counting)
+    rows = [(i, f"{prose(rng, 30)} {phrase} {prose(rng, 30)}") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert passages.repeated_passages(docs).count() == 0
+    assert 39 <= sum(compared) <= 4 * len(rows)  # all pairs are 780
+
+
+def test_passages_of_a_few_words_over_and_over(spark):
+    """Only runs as long as a passage match, whatever shorter ones come first."""
+    rng = random.Random(15)
+    rows = []
+    for words in ("so ", "so on ", "so it goes "):
+        rows += [(len(rows) + k, f"{prose(rng, 20)} {words * (count // len(words.split()))}{prose(rng, 20)}")
+                 for k, count in enumerate((30, 60, 90))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {(r["doc_id"], r["first_doc_id"]) for r in found.collect()} == {(2, 1), (5, 4), (8, 7)}
+
+
 def test_cut_passages_keeps_rows_and_other_text(spark):
     rng = random.Random(8)
     shared, own = prose(rng, 70), [prose(rng, 20) for _ in range(3)]
