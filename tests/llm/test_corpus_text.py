@@ -7,10 +7,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
 from pickyard.llm import bpe, mixing, near_dedup, passages, quality_rank, quality_rules
+from pickyard.llm.common import prepare
 from pickyard.llm.quality_rank import document_quality, fit_quality
 from pickyard.llm.toxicity import document_severity
 
@@ -123,6 +125,20 @@ def test_passages_with_one_changed_word(spark):
     assert lengths == {at: 60 if 5 <= at < 55 else max(at, 59 - at) for at in range(60)}
 
 
+def test_python_workers_get_few_texts_at_once(spark):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    try:
+        for own, most in (("10000", 1000), ("0", 1000), ("70", 70)):
+            spark.conf.set(setting, own)
+            prepare(spark)
+            sizes = spark.range(0, 2500, 1, 1).mapInArrow(
+                lambda batches: (pa.RecordBatch.from_pydict({"n": [b.num_rows]}) for b in batches), "n long")
+            assert max(r["n"] for r in sizes.collect()) == most
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_a_common_phrase_does_not_compare_all_its_holders(spark, monkeypatch):
     """A shared phrase that is shorter than a passage costs a few comparisons a document."""
     rng = random.Random(14)
